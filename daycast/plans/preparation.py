@@ -44,7 +44,14 @@ def silver_rows(raw: DataFrame) -> DataFrame:
 
 
 def daily_rows(raw: DataFrame) -> DataFrame:
-    return aggregate.daily_demand(clean.dedup_earliest(raw))
+    """Daily aggregate straight from raw rows.
+
+    Copies tied on every ordering column carry the same measures, so the
+    dedup needs only the id and the ordering columns: the scan reads seven
+    columns and the long free-text columns are never shuffled.
+    """
+    slim = raw.select("transaction_id", *clean.DEDUP_ORDER_COLUMNS)
+    return aggregate.daily_demand(clean.dedup_earliest(slim))
 
 
 def gold_rows(raw: DataFrame) -> DataFrame:
@@ -220,6 +227,25 @@ def csv_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(SILVER)
 
 
+def materialize_daily_demand(spark: SparkSession, store: TableStore, raw: DataFrame) -> DataFrame:
+    """Create or replace the daily aggregate table from the silver rows.
+
+    The silver layer is landed first and the aggregate is written as a new
+    version of the named table, so readers see either the old table or the
+    complete new one.  ``spark.sql`` over a temporary view runs the same
+    plan as the DataFrame form.
+    """
+    land_bronze(store, raw)
+    refresh_silver(store)
+    store.read(SILVER).createOrReplaceTempView("silver_transformed_daily_demand")
+    query = spark.sql(
+        "SELECT CAST(transaction_date AS DATE) AS transaction_date, product_name, destination_city, "
+        "demand_quantity, unit_price_usd, available_inventory FROM silver_transformed_daily_demand"
+    )
+    store.overwrite(DAILY, aggregate.daily_demand(query))
+    return store.read(DAILY)
+
+
 def table_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Checks on the written daily feature table."""
     store = fresh_store(spark, "contract")
