@@ -183,19 +183,23 @@ def land_bronze(store: TableStore, raw: DataFrame, at: _dt.datetime | None = Non
 
 
 def refresh_silver(store: TableStore, at: _dt.datetime | None = None) -> int:
-    """Deduplicate bronze into silver and log the raw and removed counts."""
+    """Deduplicate bronze into silver and log the raw and removed counts.
+
+    The counts come from the two committed tables (Parquet row counts from
+    file footers), so the audit costs no extra pass over the records.
+    """
     bronze = store.read(BRONZE)
-    audit = clean.dedup_audit(bronze).first()
-    log.info("dedup: %s raw rows, %s removed", audit["raw_rows"], audit["removed_rows"])
+    silver = clean.add_ingestion_stamp(clean.dedup_earliest(bronze), "silver", at)
+    version = store.overwrite(SILVER, silver)
+    raw_rows, kept_rows = store.read(BRONZE).count(), store.read(SILVER).count()
+    log.info("dedup: %s raw rows, %s removed", raw_rows, raw_rows - kept_rows)
     store.overwrite(
         DEDUP_LOG,
         store.spark.createDataFrame(
-            [(int(audit["raw_rows"]), int(audit["kept_rows"]), int(audit["removed_rows"]))],
-            "raw_rows long, kept_rows long, removed_rows long",
-        ),
+            [(raw_rows, kept_rows, raw_rows - kept_rows)], "raw_rows long, kept_rows long, removed_rows long"
+        ).coalesce(1),
     )
-    silver = clean.add_ingestion_stamp(clean.dedup_earliest(bronze), "silver", at)
-    return store.overwrite(SILVER, silver)
+    return version
 
 
 def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:

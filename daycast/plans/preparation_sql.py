@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preparation jobs.
+"""Expected-result SQL (DuckDB dialect) for the preparation jobs.
 
 Each constant states, as one plain SQL query over the input tables
 registered as views under their names, what the job of the same name

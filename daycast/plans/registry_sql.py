@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the registry and forecast-metric jobs."""
+"""Expected-result SQL (DuckDB dialect) for the registry and forecast-metric jobs."""
 
 PAIRS_CTE = """
 pairs AS (

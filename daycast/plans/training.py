@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,22 @@ def split_rows(store: TableStore, which: str) -> DataFrame:
     return store.read(SPLITS).where(F.col("split") == which).drop("split")
 
 
-def _model_path(store: TableStore, run_id: str) -> str:
-    return f"{store.root}/_models/{run_id}"
+def committed_model_path(store: TableStore, run_id: str) -> str | None:
+    """Folder of the committed model of a run, or None if none was committed.
+
+    A model is saved into a fresh attempt folder and committed afterwards by
+    a marker naming that folder, so an interrupted save is never loaded.
+    Runs are keyed by a fingerprint of their training rows and settings, so
+    a committed model is reused by any store that shares the models folder.
+    """
+    return store.read_marker(f"{store.models_root}/{run_id}/_COMMITTED")
+
+
+def _save_committed(store: TableStore, run_id: str, fitted) -> str:
+    path = f"{store.models_root}/{run_id}/attempt-{uuid.uuid4().hex[:12]}"
+    model.save_model(fitted, path)
+    store.write_marker(f"{store.models_root}/{run_id}/_COMMITTED", path)
+    return path
 
 
 def _run_id(train: DataFrame, vocabulary: dict, settings: model.ForestSettings) -> str:
@@ -105,11 +120,9 @@ def fit_or_load(store: TableStore, settings: model.ForestSettings) -> tuple[str,
     train = split_rows(store, "train")
     vocabulary = encode.collect_vocabulary(encode.vocabulary_frame(train))
     run_id = _run_id(train, vocabulary, settings)
-    path = _model_path(store, run_id)
-    if store._fs.exists(store._Path(path, "_SUCCESS")) or store._fs.exists(store._Path(path, "metadata")):
-        return run_id, vocabulary, model.load_model(path)
-    fitted = model.train_forest(train, vocabulary, settings)
-    model.save_model(fitted, path)
+    path = committed_model_path(store, run_id)
+    if path is None:
+        path = _save_committed(store, run_id, model.train_forest(train, vocabulary, settings))
     return run_id, vocabulary, model.load_model(path)
 
 
@@ -121,8 +134,8 @@ def seed_registry(store: TableStore, runs: DataFrame | None) -> None:
 
 
 def validation_predictions(store: TableStore, fitted) -> DataFrame:
-    rows = split_rows(store, "validation").where(F.col("total_demand").isNotNull())
-    return model.score(fitted, rows, keep=["feature_uid", "total_demand"])
+    """Predictions for every validation row; metrics skip rows without a label."""
+    return model.score(fitted, split_rows(store, "validation"), keep=["feature_uid", "total_demand"])
 
 
 def run_record(store: TableStore, metrics_row, settings: model.ForestSettings, run_id: str, version: int) -> DataFrame:
@@ -320,7 +333,7 @@ def batch_score(spark: SparkSession, folder: str, settings: model.ForestSettings
     """Score the test rows with the saved model and its own vocabulary."""
     store = _split_store(spark, folder, "score")
     run_id, _, _ = fit_or_load(store, settings)
-    saved = model.load_model(_model_path(store, run_id))
+    saved = model.load_model(committed_model_path(store, run_id))
     return model.score(saved, split_rows(store, "test"), keep=["feature_uid", "total_demand"])
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the training-set, split and vocabulary jobs."""
+"""Expected-result SQL (DuckDB dialect) for the training-set, split and vocabulary jobs."""
 
 from daycast.plans.preparation_sql import GOLD_CTE
 

@@ -42,7 +42,7 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("demand_quantity", T.DoubleType()),
         T.StructField("unit_price_usd", T.DoubleType()),
         T.StructField("available_inventory", T.IntegerType()),
-        T.StructField("ingestion_timestamp", T.TimestampType()),
+        T.StructField("ingestion_timestamp", T.TimestampNTZType()),
         T.StructField("source_system", T.StringType()),
         T.StructField("operation_type", T.StringType()),
         T.StructField("origin_terminal", T.StringType()),
@@ -50,6 +50,7 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
+# Timestamps are read as written, with no time-zone shift (timestamp_ntz).
 # Quoting follows RFC 4180: a quoted field may hold commas, a doubled quote
 # is one quote, outer quotes are removed, spaces are kept, empty is null.
 CSV_OPTIONS = {
@@ -58,6 +59,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -98,10 +100,11 @@ def read_csv(
     inference can, for instance, turn ids that look like times into
     timestamps.
     """
-    reader = spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("dateFormat", "timestampFormat")})
+    formats = ("dateFormat", "timestampFormat", "timestampNTZFormat")
+    reader = spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in formats})
     reader = reader.option("header", "true").option("recursiveFileLookup", "true")
     if schema is not None:
-        reader = reader.schema(schema).options(dateFormat=CSV_OPTIONS["dateFormat"], timestampFormat=CSV_OPTIONS["timestampFormat"])
+        reader = reader.schema(schema).options(**{k: CSV_OPTIONS[k] for k in formats})
     else:
         reader = reader.option("inferSchema", str(infer_schema).lower())
     return reader.csv(paths)

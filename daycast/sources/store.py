@@ -30,9 +30,12 @@ _VERSION = re.compile(r"^v(\d{8})$")
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, models_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Saved models may live apart from the tables, so that stores built
+        # from the same rows can share a fitted model.
+        self.models_root = (models_root or f"{self.root}/_models").rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -129,10 +132,32 @@ class TableStore:
             return self.spark.createDataFrame([], "property string, value string")
         return self.spark.read.schema("property string, value string").json(path)
 
-    # -- small markers --------------------------------------------------------
-    def has_marker(self, name: str) -> bool:
-        return self._fs.exists(self._Path(f"{self.root}/_markers/{name}"))
-
-    def set_marker(self, name: str) -> None:
-        out = self._fs.create(self._Path(f"{self.root}/_markers/{name}"), True)
-        out.close()
+    # -- small text markers ---------------------------------------------------
+    def _marker_path(self, name: str):
+        return self._Path(name if "/" in name else f"{self.root}/_markers/{name}")
+
+    def read_marker(self, name: str) -> str | None:
+        """Text of a commit marker (a name, or a full path), or None if never written."""
+        path = self._marker_path(name)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            line = reader.readLine()
+            return line if line is not None else ""
+        finally:
+            stream.close()
+
+    def write_marker(self, name: str, text: str) -> None:
+        """Write a one-line commit marker (replacing an earlier one)."""
+        path = self._marker_path(name)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
