@@ -29,6 +29,9 @@ NUMERIC_FEATURES = (
 )
 # Guard against using a free-text column as a category by mistake.
 MAX_CATEGORIES = 200_000
+# Vocabularies up to this size are inlined as a literal lookup map; larger
+# ones are joined to the rows as a table.
+LITERAL_VOCABULARY_LIMIT = 2_000
 
 
 class ColumnNameCollision(ValueError):
@@ -79,6 +82,42 @@ def one_hot_array(c: str | Column, values: Sequence[str]) -> Column:
     return F.transform(slots, lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
+def _slots(size: int, pos: Column) -> Column:
+    slots = F.sequence(F.lit(0), F.lit(size - 1))
+    return F.transform(slots, lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
+def add_one_hot_vectors(
+    df: DataFrame,
+    vocab: DataFrame,
+    columns: Sequence[str] = CATEGORICAL_COLUMNS,
+    names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add a 0/1 array per categorical column from a fitted vocabulary table.
+
+    Small vocabularies are inlined as a literal map.  A large one (say, cities
+    growing with the data) is joined to the rows by exact value instead, so
+    the plan stays small; Spark broadcasts the vocabulary when its measured
+    size allows and otherwise shuffles, with adaptive skew handling for a
+    dominant category.  Unseen or null values give all zeros.
+    """
+    names = dict(names or {})
+    sizes = {r["column_name"]: r["n"] for r in vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = df
+    for c in columns:
+        target = names.get(c, f"{c}_vector")
+        size = int(sizes.get(c, 0))
+        if size == 0:
+            out = out.withColumn(target, F.array().cast("array<double>"))
+        elif size <= LITERAL_VOCABULARY_LIMIT:
+            values = [r["category"] for r in vocab.where(F.col("column_name") == c).orderBy("position").collect()]
+            out = out.withColumn(target, one_hot_array(c, values))
+        else:
+            v = vocab.where(F.col("column_name") == c).select(F.col("category").alias("__cat"), F.col("position").alias("__pos"))
+            out = out.join(v, out[c] == v["__cat"], "left").withColumn(target, _slots(size, F.col("__pos"))).drop("__cat", "__pos")
+    return out
+
+
 def one_hot_transform(df: DataFrame, vocabulary: Mapping[str, Sequence[str]], suffix: str = "_vector") -> DataFrame:
     """Add one array column per categorical column, encoded with a fitted vocabulary."""
     out = df

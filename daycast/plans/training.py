@@ -268,13 +268,10 @@ def one_hot_fit(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows encoded with the training vocabulary as 0/1 arrays."""
     store = _split_store(spark, folder, "encode")
-    vocabulary = encode.collect_vocabulary(encode.vocabulary_frame(split_rows(store, "train")))
-    test = split_rows(store, "test")
-    return test.select(
-        "feature_uid",
-        encode.one_hot_array("product_name", vocabulary["product_name"]).alias("product_vector"),
-        encode.one_hot_array("destination_city", vocabulary["destination_city"]).alias("city_vector"),
-    )
+    vocab = encode.vocabulary_frame(split_rows(store, "train"))
+    names = {"product_name": "product_vector", "destination_city": "city_vector"}
+    encoded = encode.add_one_hot_vectors(split_rows(store, "test"), vocab, names=names)
+    return encoded.select("feature_uid", "product_vector", "city_vector")
 
 
 def sanitize_column_names(spark: SparkSession, folder: str) -> DataFrame:

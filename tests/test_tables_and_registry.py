@@ -148,3 +148,12 @@ def test_store_versions_and_failed_write(spark, store):
     assert store.create_if_absent("f", schema, {"primary_key": "x"}) is True
     assert store.create_if_absent("f", schema, {"primary_key": "y"}) is False
     assert dict(store.properties("f").collect()) == {"primary_key": "x"}
+
+
+def test_large_vocabulary_is_joined_not_inlined(spark, monkeypatch):
+    monkeypatch.setattr(encode, "LITERAL_VOCABULARY_LIMIT", 1)
+    train = spark.createDataFrame([("b",), ("a",), ("Jet Fuel",)], "product_name string")
+    vocab = encode.vocabulary_frame(train, ["product_name"])
+    test = spark.createDataFrame([(1, "Jet Fuel"), (2, "b"), (3, "zz"), (4, None)], "id int, product_name string")
+    got = dict(encode.add_one_hot_vectors(test, vocab, ["product_name"]).select("id", "product_name_vector").collect())
+    assert got == {1: [1.0, 0.0, 0.0], 2: [0.0, 0.0, 1.0], 3: [0.0, 0.0, 0.0], 4: [0.0, 0.0, 0.0]}
