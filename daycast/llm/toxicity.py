@@ -18,7 +18,7 @@ from daycast.llm.tables import fold, table
 from daycast.llm.words import ALPHANUMERIC, LOWER, SpanHashes, Words, slices, words_of
 
 #: Labelled documents used to fit the model: clean and toxic ones at most.
-SAMPLE_DOCUMENTS = (5000, 2000)
+SAMPLE_DOCUMENTS = (4000, 2000)
 #: Hashed word features; a word counts only if it occurs in this many sampled documents.
 FEATURES = 1 << 18
 MIN_DOCUMENTS = 4
@@ -56,7 +56,7 @@ class SentenceModel:
     def sentence_scores(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
         if not len(first):
             return np.zeros(0)
-        return 1 / (1 + np.exp(-np.clip(np.add.reduceat(self.weights[features].sum(axis=0), first) + self.bias, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(np.add.reduceat(sum(self.weights[kind] for kind in features), first) + self.bias, -30, 30)))
 
     @staticmethod
     def combined(scores: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -65,18 +65,27 @@ class SentenceModel:
 
     def fit(self, texts: pa.Array, labels: np.ndarray, steps: int = STEPS, rate: float = 0.3, decay: float = 1e-4) -> None:
         """Adam on the log likelihood of the documents' labels."""
-        words = words_of(texts, ALPHANUMERIC, fold=True)
-        features = _features(words)
-        seen = np.unique(words.rows() * FEATURES + features) % FEATURES
-        usual = np.bincount(seen, minlength=FEATURES) >= MIN_DOCUMENTS
-        first, owner = _sentences(words)
+        parts, begins, owners, read, done = [], [], [], 0, 0
+        for batch in slices([pa.record_batch([texts], ["text"])], "text"):
+            words = words_of(batch.column(0), ALPHANUMERIC, fold=True)
+            first, owner = _sentences(words)
+            parts.append(_features(words).astype(np.int32))
+            begins.append(first + read)
+            owners.append(owner + done)
+            read, done = read + len(words.starts), done + batch.num_rows
+        features, first, owner = np.concatenate(parts, axis=1), np.concatenate(begins), np.concatenate(owners)
         sizes = np.diff(np.append(first, features.shape[1]))
+        text_of = np.repeat(owner, sizes)
+        usual = np.zeros(FEATURES, bool)
+        for kind in features:
+            usual |= np.bincount(np.unique(text_of * FEATURES + kind) % FEATURES, minlength=FEATURES) >= MIN_DOCUMENTS
         m, v, mb, vb = np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 0.0
         for step in range(1, steps + 1):
             p = self.sentence_scores(features, first)
             whole = np.clip(self.combined(p, owner, len(labels)), 1e-6, 1 - 1e-9)
             pull = p * ((labels - whole) / whole)[owner] / len(labels)
-            g = np.bincount(features.ravel(), np.tile(np.repeat(pull, sizes), len(features)), FEATURES) * usual - decay * self.weights
+            each = np.repeat(pull, sizes)
+            g = sum(np.bincount(kind, each, FEATURES) for kind in features) * usual - decay * self.weights
             m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
             mb, vb = 0.9 * mb + 0.1 * pull.sum(), 0.99 * vb + 0.01 * pull.sum() ** 2
             a, b = 1 - 0.9**step, 1 - 0.99**step
