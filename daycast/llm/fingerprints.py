@@ -17,7 +17,7 @@ from daycast.llm.tables import shuffle_partitions, stored, table
 #: Cells of a sketch part: every digest lies in one slot of each table.
 TABLES, SLOTS = 4, 8
 #: Digests of both versions for each part at the first try; every further try halves it.
-LOAD = 10
+LOAD = 4
 #: Rounds of taking out single digests.
 ROUNDS = 6
 #: Cells of the short sketch that serves as the printed fingerprint.
@@ -79,8 +79,16 @@ def differences(pairs: DataFrame, load: int = LOAD) -> DataFrame:
         slots = F.array(*(F.shiftrightunsigned("check", 3 * t).bitwiseAND(SLOTS - 1).cast("int") + t * SLOTS for t in range(TABLES)))
         cells = placed.select("row", "kind", "part", "key", "n", "check", F.explode(slots).alias("cell")).groupBy("row", "kind", "part", "cell")
         sums = cells.agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
-        full = F.when((F.col("n") != 0) | (F.col("key") != 0), F.struct("cell", "n", "key", "check"))
-        peeled = sums.groupBy("row", "kind", "part").agg(F.collect_list(full).alias("cells")).select("row", "kind", _peeled(F.col("cells")).alias("x"))
+        one = F.struct("cell", "n", "key", "check")
+        full = F.when((F.col("n") != 0) | (F.col("key") != 0), one)
+        single = F.when((F.abs("n") == 1) & (F.col("check") == F.xxhash64("key")), F.struct("key", "n"))
+        # Each table holds every digest once, so the first one's cells give the sum over all.
+        whole = F.bit_xor(F.when(F.col("cell") < SLOTS, F.col("key")))
+        gathered = sums.groupBy("row", "kind", "part").agg(F.collect_list(full).alias("cells"), F.collect_set(single).alias("pure"), F.coalesce(whole, F.lit(0)).alias("whole"))
+        known = F.aggregate("pure", F.lit(0).cast("long"), lambda a, p: a.bitwiseXOR(p["key"]))
+        count = lambda wanted: F.size(F.filter("pure", lambda p: wanted(p["n"])))
+        at_once = F.struct(count(lambda n: n > 0).alias("plus"), count(lambda n: n < 0).alias("minus"), F.lit(0).alias("left"))
+        peeled = gathered.select("row", "kind", F.when(known == F.col("whole"), at_once).otherwise(_peeled(F.col("cells"))).alias("x"))
         tried = peeled.groupBy("row", "kind").agg(F.sum("x.plus").alias("only_mine"), F.sum("x.minus").alias("only_other"), F.sum("x.left").alias("left"))
         tried = stored(tried, "sketches")
         solved = tried.filter("left = 0").drop("left")
