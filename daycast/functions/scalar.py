@@ -23,30 +23,21 @@ def round_half_up(c: str | Column, scale: int = 2) -> Column:
     return F.round(_col(c), scale)
 
 
-# Measures are summed as whole millionths in longs: exact, order-independent
-# and on Spark's fast fixed-width aggregation path.
-MICRO = 1_000_000
+def to_exact(c: str | Column) -> Column:
+    """A measure as a decimal with 18 places, so that sums are exact in any order.
 
-
-def to_micro(c: str | Column) -> Column:
-    """A measure as a whole number of millionths (long); null stays null."""
-    return F.round(_col(c).cast("double") * F.lit(float(MICRO))).cast("long")
-
-
-def _floor_div(a: Column, b: Column) -> Column:
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    Null, NaN and infinite values, and those of 10**20 and more, give null.
+    """
+    return _col(c).cast("double").try_cast("decimal(38,18)")
 
 
-def ratio_to_cents(micro_sum: str | Column, count: str | Column | int = 1) -> Column:
-    """``micro_sum / count`` millionths as a double rounded to cents, halves away from zero.
+def ratio_to_cents(total: str | Column, count: str | Column | int = 1) -> Column:
+    """``total / count`` of an exact sum as a double rounded to cents, halves away from zero.
 
-    Integer arithmetic end to end, so the result is exact and every rerun
-    gives the same cents.  Null when ``count`` is 0 or the sum is null.
+    Null when ``count`` is 0 or the sum is null.
     """
-    num = _col(micro_sum).cast("long")
-    den = (F.lit(count) if isinstance(count, int) else _col(count)).cast("long") * F.lit(MICRO // 100)
-    cents = _floor_div(F.abs(num) * 2 + den, den * 2)
-    return F.when(den > 0, F.signum(num) * cents / F.lit(100.0))
+    den = F.lit(count) if isinstance(count, int) else _col(count)
+    return F.round(_col(total) / F.nullif(den.cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)")), 2).cast("double")
 
 
 def feature_uid(date: str | Column = "transaction_date", *series: str | Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.functions.scalar import ratio_to_cents, to_micro
+from daycast.functions.scalar import ratio_to_cents, to_exact
 
 SERIES_COLUMNS = ("product_name", "destination_city")
 DATE_COLUMN = "transaction_date"
@@ -36,9 +36,9 @@ def daily_demand(
 ) -> DataFrame:
     """Aggregate records to the daily grain.
 
-    Sums and means run on whole millionths in longs: as fast as a double
-    aggregate, yet exact and independent of the order rows arrive in, so a
-    rerun gives the same cents even where a mean lies on a half cent.
+    Sums and means run on decimals: exact and independent of the order rows
+    arrive in, so a rerun gives the same cents even where a mean lies on a
+    half cent.
 
     ``total_demand`` is the rounded sum of quantities, ``avg_unit_price`` the
     rounded plain mean of prices and ``total_inventory`` the sum of inventory.
@@ -49,8 +49,8 @@ def daily_demand(
     keyed = silver.select(
         F.col(date).cast("date").alias(date),
         *[F.col(s) for s in series],
-        to_micro(quantity).alias(quantity),
-        to_micro(price).alias(price),
+        to_exact(quantity).alias(quantity),
+        to_exact(price).alias(price),
         F.col(inventory).cast("long").alias(inventory),
     )
     return keyed.groupBy(date, *series).agg(

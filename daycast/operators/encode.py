@@ -27,12 +27,6 @@ NUMERIC_FEATURES = (
     "demand_lag_7",
     "moving_avg_7",
 )
-# Guard against using a free-text column as a category by mistake.
-MAX_CATEGORIES = 200_000
-# Vocabularies up to this size are inlined as a literal lookup map; larger
-# ones are joined to the rows as a table.
-LITERAL_VOCABULARY_LIMIT = 2_000
-
 
 class ColumnNameCollision(ValueError):
     """Two column names become equal once spaces are replaced."""
@@ -60,10 +54,6 @@ def vocabulary_frame(train: DataFrame, columns: Sequence[str] = CATEGORICAL_COLU
 
 def collect_vocabulary(vocab: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> dict[str, list[str]]:
     """The fitted vocabulary as ``{column: [values in position order]}``."""
-    sizes = {r["column_name"]: r["n"] for r in vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > MAX_CATEGORIES}
-    if too_big:
-        raise ValueError(f"categorical columns with too many values to one-hot encode: {too_big}")
     rows = vocab.select("column_name", "category", "position").collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["position"])):
@@ -71,17 +61,6 @@ def collect_vocabulary(vocab: DataFrame, columns: Sequence[str] = CATEGORICAL_CO
     return out
 
 
-def one_hot_array(c: str | Column, values: Sequence[str]) -> Column:
-    """0.0/1.0 array, one slot per vocabulary value; unseen or null gives all zeros."""
-    col = F.col(c) if isinstance(c, str) else c
-    if not values:
-        return F.array().cast("array<double>")
-    lookup = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-    pos = F.try_element_at(lookup, col)
-    slots = F.sequence(F.lit(0), F.lit(len(values) - 1))
-    return F.transform(slots, lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
-
-
 def _slots(size: int, pos: Column) -> Column:
     slots = F.sequence(F.lit(0), F.lit(size - 1))
     return F.transform(slots, lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
@@ -95,11 +74,10 @@ def add_one_hot_vectors(
 ) -> DataFrame:
     """Add a 0/1 array per categorical column from a fitted vocabulary table.
 
-    Small vocabularies are inlined as a literal map.  A large one (say, cities
-    growing with the data) is joined to the rows by exact value instead, so
-    the plan stays small; Spark broadcasts the vocabulary when its measured
-    size allows and otherwise shuffles, with adaptive skew handling for a
-    dominant category.  Unseen or null values give all zeros.
+    The vocabulary is joined to the rows by exact value, so the plan has one
+    size for any number of categories; Spark broadcasts the vocabulary when its
+    measured size allows and otherwise shuffles, with adaptive skew handling for
+    a dominant category.  Unseen or null values give all zeros.
     """
     names = dict(names or {})
     sizes = {r["column_name"]: r["n"] for r in vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -109,30 +87,25 @@ def add_one_hot_vectors(
         size = int(sizes.get(c, 0))
         if size == 0:
             out = out.withColumn(target, F.array().cast("array<double>"))
-        elif size <= LITERAL_VOCABULARY_LIMIT:
-            values = [r["category"] for r in vocab.where(F.col("column_name") == c).orderBy("position").collect()]
-            out = out.withColumn(target, one_hot_array(c, values))
         else:
             v = vocab.where(F.col("column_name") == c).select(F.col("category").alias("__cat"), F.col("position").alias("__pos"))
             out = out.join(v, out[c] == v["__cat"], "left").withColumn(target, _slots(size, F.col("__pos"))).drop("__cat", "__pos")
     return out
 
 
-def one_hot_transform(df: DataFrame, vocabulary: Mapping[str, Sequence[str]], suffix: str = "_vector") -> DataFrame:
-    """Add one array column per categorical column, encoded with a fitted vocabulary."""
-    out = df
-    for c, values in vocabulary.items():
-        out = out.withColumn(f"{c}{suffix}", one_hot_array(c, values))
-    return out
-
+def encoded_column_names(base_columns: Sequence[str], vocab: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
+    """Columns of the encoded table as rows (column_name, clean_name).
 
-def encoded_column_names(
-    base_columns: Sequence[str],
-    vocabulary: Mapping[str, Sequence[str]],
-) -> list[str]:
-    """Columns of the encoded table: the base columns less the categoricals, then one per value."""
-    kept = [c for c in base_columns if c not in vocabulary]
-    return kept + [f"{c}_{v}" for c, values in vocabulary.items() for v in values]
+    They are the base columns less the categoricals, then one per vocabulary
+    value.  Raises if two names become equal once spaces are replaced.
+    """
+    kept = vocab.sparkSession.createDataFrame([(c,) for c in base_columns if c not in columns], "column_name string")
+    names = kept.union(vocab.select(F.concat("column_name", F.lit("_"), "category")))
+    pairs = names.withColumn("clean_name", F.replace("column_name", F.lit(" "), F.lit("_")))
+    clash = pairs.groupBy("clean_name").agg(F.min("column_name").alias("a"), F.max("column_name").alias("b")).where("a <> b").first()
+    if clash is not None:
+        raise ColumnNameCollision(f"columns {clash['a']!r} and {clash['b']!r} both become {clash['clean_name']!r}")
+    return pairs
 
 
 def clean_names(names: Sequence[str]) -> list[tuple[str, str]]:
@@ -153,7 +126,8 @@ def sanitize_column_names(df: DataFrame) -> DataFrame:
 
 def design_matrix(
     df: DataFrame,
-    vocabulary: Mapping[str, Sequence[str]],
+    vocab: DataFrame,
+    columns: Sequence[str] = CATEGORICAL_COLUMNS,
     numeric: Sequence[str] = NUMERIC_FEATURES,
     key: str = "feature_uid",
     label: str = "total_demand",
@@ -162,10 +136,9 @@ def design_matrix(
 
     A null numeric feature stays null in its place.
     """
-    numeric_part = F.array(*[F.col(c).cast("double") for c in numeric])
-    pieces = [numeric_part] + [one_hot_array(c, values) for c, values in vocabulary.items()]
-    return df.select(
+    encoded = add_one_hot_vectors(df, vocab, columns)
+    return encoded.select(
         F.col(key),
         F.col(label).cast("double").alias("label"),
-        F.concat(*pieces).alias("features"),
+        F.concat(F.array(*[F.col(c).cast("double") for c in numeric]), *[F.col(f"{c}_vector") for c in columns]).alias("features"),
     )

@@ -23,7 +23,7 @@ MIN_R2 = 0.90
 def metric_columns(label: str | Column = "total_demand", prediction: str | Column = "predicted_demand") -> list[Column]:
     """n, mae, mse, rmse and r2 as aggregate expressions over non-null pairs.
 
-    R² is 1 - SSE / SST; when SST is 0 it is 1.0 for a perfect fit and 0.0
+    R² is 1 - SSE / SST; when all labels are equal, so that SST is 0, it is 1.0 for a perfect fit and 0.0
     otherwise; every metric is null when no pair is used.
     """
     y = F.col(label) if isinstance(label, str) else label
@@ -36,7 +36,7 @@ def metric_columns(label: str | Column = "total_demand", prediction: str | Colum
     sst = F.var_pop(yy) * n
     r2 = (
         F.when(n == 0, F.lit(None).cast("double"))
-        .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(F.min(yy) == F.max(yy), F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - sse / sst)
     )
     return [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daycast.session import new_work_dir, shared_dir
+from daycast.session import new_work_dir
 from daycast.sources.store import TableStore
 
 
@@ -17,15 +17,6 @@ def transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "fuel_transactions")
 
 
-def models_dir(spark: SparkSession) -> str:
-    """Folder of saved models, shared by the jobs of one cluster."""
-    return f"{shared_dir(spark).rstrip('/')}/daycast-models"
-
-
 def fresh_store(spark: SparkSession, label: str) -> TableStore:
-    """An empty table store in a new folder under the cluster's shared folder.
-
-    Its models go to the shared models folder, where a model fitted on the
-    same rows with the same settings is found again instead of refitted.
-    """
-    return TableStore(spark, new_work_dir(spark, label), models_dir(spark))
+    """An empty table store, models included, in a new folder under the cluster's shared folder."""
+    return TableStore(spark, new_work_dir(spark, label))

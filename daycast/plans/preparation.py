@@ -261,10 +261,8 @@ def table_contract(spark: SparkSession, folder: str) -> DataFrame:
 # -- feature store -------------------------------------------------------------
 def seed_feature_table(store: TableStore, existing: DataFrame | None, schema) -> None:
     """Create the keyed feature table if absent, from ``existing`` rows when given."""
-    if store.exists(FEATURES):
-        return
     props = feature_tables.feature_table_properties()
-    if existing is None:
+    if existing is None or store.exists(FEATURES):
         store.create_if_absent(FEATURES, schema, props)
         return
     store.overwrite(FEATURES, existing.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))

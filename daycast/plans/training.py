@@ -97,8 +97,8 @@ def committed_model_path(store: TableStore, run_id: str) -> str | None:
 
     A model is saved into a fresh attempt folder and committed afterwards by
     a marker naming that folder, so an interrupted save is never loaded.
-    Runs are keyed by a fingerprint of their training rows and settings, so
-    a committed model is reused by any store that shares the models folder.
+    Runs are keyed by a fingerprint of their rows and settings, so a job that
+    stopped after the commit finds its model again.
     """
     return store.read_marker(f"{store.models_root}/{run_id}/_COMMITTED")
 
@@ -110,8 +110,9 @@ def _save_committed(store: TableStore, run_id: str, fitted) -> str:
     return path
 
 
-def _run_id(train: DataFrame, vocabulary: dict, settings: model.ForestSettings) -> str:
-    text = f"{checks.content_fingerprint(train)}|{sorted(vocabulary.items())}|{settings}"
+def _run_id(rows: DataFrame, vocabulary: dict, settings: model.ForestSettings) -> str:
+    """Identity of a run: every split's rows, the vocabulary and the settings."""
+    text = f"{checks.content_fingerprint(rows)}|{sorted(vocabulary.items())}|{settings}"
     return hashlib.md5(text.encode("utf-8")).hexdigest()
 
 
@@ -119,7 +120,7 @@ def fit_or_load(store: TableStore, settings: model.ForestSettings) -> tuple[str,
     """Fit the forest on the stored train split, or load it if this run was saved."""
     train = split_rows(store, "train")
     vocabulary = encode.collect_vocabulary(encode.vocabulary_frame(train))
-    run_id = _run_id(train, vocabulary, settings)
+    run_id = _run_id(store.read(SPLITS), vocabulary, settings)
     path = committed_model_path(store, run_id)
     if path is None:
         path = _save_committed(store, run_id, model.train_forest(train, vocabulary, settings))
@@ -278,17 +279,14 @@ def sanitize_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """Encoded training columns and their names with spaces replaced."""
     store = _split_store(spark, folder, "names")
     train = split_rows(store, "train")
-    vocabulary = encode.collect_vocabulary(encode.vocabulary_frame(train))
-    names = encode.encoded_column_names(list(LOOKUP_COLUMNS), vocabulary)
-    return spark.createDataFrame(encode.clean_names(names), "column_name string, clean_name string")
+    return encode.encoded_column_names(LOOKUP_COLUMNS, encode.vocabulary_frame(train))
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows as (feature_uid, label, features array)."""
     store = _split_store(spark, folder, "design")
     train = split_rows(store, "train")
-    vocabulary = encode.collect_vocabulary(encode.vocabulary_frame(train))
-    return encode.design_matrix(train, vocabulary)
+    return encode.design_matrix(train, encode.vocabulary_frame(train))
 
 
 def split_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the folder the cluster shares for checkpoints and job output.
 
     The cluster names it in ``spark.checkpoint.dir`` (or through
-    ``SparkContext.setCheckpointDir``).  Only when neither is set, as in a
-    local session, a private temporary folder is created and registered.
+    ``SparkContext.setCheckpointDir``).  When neither is set, a local session
+    gets a temporary folder; on a cluster, whose executors could not read that
+    folder, this raises.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="daycast-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

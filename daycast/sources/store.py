@@ -107,8 +107,13 @@ class TableStore:
         return self.overwrite(name, df)
 
     def create_if_absent(self, name: str, schema: T.StructType, properties: Mapping[str, str] | None = None) -> bool:
-        """Create an empty table with ``schema`` unless one exists; True if created."""
+        """Create an empty table with ``schema`` unless one exists; True if created.
+
+        Properties that an interrupted creation left out are added.
+        """
         if self.exists(name):
+            if properties and not self.has_properties(name):
+                self.set_properties(name, properties)
             return False
         empty = self.spark.createDataFrame([], schema)
         self.overwrite(name, empty.coalesce(1))
@@ -125,6 +130,10 @@ class TableStore:
         frame = self.spark.createDataFrame(rows, "property string, value string")
         frame.coalesce(1).write.mode("overwrite").json(self._properties_path(name))
 
+    def has_properties(self, name: str) -> bool:
+        """Whether the table's properties were written to the end."""
+        return self._fs.exists(self._Path(f"{self._properties_path(name)}/_SUCCESS"))
+
     def properties(self, name: str) -> DataFrame:
         """The table's properties as rows of (property, value)."""
         path = self._properties_path(name)

@@ -13,9 +13,11 @@ nightly refresh.  For a batch it
    rows changed.
 
 Only the touched ids, groups and series are recomputed; the result equals a
-full rebuild over all records seen.  The step is idempotent: applying the
-same batch again changes nothing, so a replayed micro-batch or a rerun file
-is harmless.  Each table is written as a new version of the store.
+full rebuild over all records seen.  Each table is written as a new version of
+the store, and a marker written last names the three versions that belong
+together.  Every batch and every read starts from those versions, so a batch that
+stopped part way leaves no trace, and replaying it, or one that finished,
+ends with the same tables.
 """
 
 from __future__ import annotations
@@ -35,6 +37,15 @@ GRAIN = ("transaction_date", "product_name", "destination_city")
 SERIES = ("product_name", "destination_city")
 
 
+_COMMITTED = "increment"
+
+
+def _committed(store: TableStore) -> dict[str, int]:
+    """Versions of the tables after the last whole batch; none before the first."""
+    text = store.read_marker(_COMMITTED)
+    return dict(zip((SILVER, DAILY, GOLD), map(int, text.split(",")), strict=True)) if text else {}
+
+
 def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
     cond = None
     for c in cols:
@@ -51,41 +62,41 @@ def apply_increment(store: TableStore, batch: DataFrame, silver_columns: Sequenc
     """Fold ``batch`` (raw record rows) into silver, daily and gold tables."""
     if silver_columns is not None:
         batch = batch.select(*silver_columns)
-    if not store.exists(SILVER):
-        store.overwrite(SILVER, batch.limit(0))
-    silver = store.read(SILVER)
+    base = _committed(store)
+    silver = store.read(SILVER, base[SILVER]) if base else batch.limit(0)
     batch = batch.select(*silver.columns)
 
     ids = _keys(batch, [KEY])
     old_kept = _null_safe(silver, ids, [KEY], "left_semi")
     chosen = clean.dedup_earliest(old_kept.unionByName(batch))
     rest = _null_safe(silver, ids, [KEY], "left_anti")
-    store.overwrite(SILVER, rest.unionByName(chosen))
-    silver = store.read(SILVER)
+    silver_version = store.overwrite(SILVER, rest.unionByName(chosen))
+    silver = store.read(SILVER, silver_version)
 
     groups = _keys(old_kept, GRAIN).unionByName(_keys(chosen, GRAIN)).distinct()
-    if not store.exists(DAILY):
-        store.overwrite(DAILY, aggregate.daily_demand(silver.limit(0)))
-    daily = store.read(DAILY)
+    daily = store.read(DAILY, base[DAILY]) if base else aggregate.daily_demand(silver.limit(0))
     recomputed = aggregate.daily_demand(_null_safe(silver, groups, GRAIN, "left_semi"))
-    store.overwrite(DAILY, _null_safe(daily, groups, GRAIN, "left_anti").unionByName(recomputed))
-    daily = store.read(DAILY)
+    daily_version = store.overwrite(DAILY, _null_safe(daily, groups, GRAIN, "left_anti").unionByName(recomputed))
+    daily = store.read(DAILY, daily_version)
 
     series = _keys(groups, SERIES)
-    if not store.exists(GOLD):
-        store.overwrite(GOLD, features.gold_features(daily.limit(0)))
-    gold = store.read(GOLD)
+    gold = store.read(GOLD, base[GOLD]) if base else features.gold_features(daily.limit(0))
     refreshed = features.gold_features(_null_safe(daily, series, SERIES, "left_semi"))
-    store.overwrite(GOLD, _null_safe(gold, series, SERIES, "left_anti").unionByName(refreshed))
+    gold_version = store.overwrite(GOLD, _null_safe(gold, series, SERIES, "left_anti").unionByName(refreshed))
+    store.write_marker(_COMMITTED, f"{silver_version},{daily_version},{gold_version}")
+
+
+def _current(store: TableStore, name: str) -> DataFrame:
+    return store.read(name, _committed(store).get(name))
 
 
 def silver_fixed(store: TableStore) -> DataFrame:
-    return store.read(SILVER).select(KEY, *clean.DEDUP_ORDER_COLUMNS)
+    return _current(store, SILVER).select(KEY, *clean.DEDUP_ORDER_COLUMNS)
 
 
 def daily_table(store: TableStore) -> DataFrame:
-    return store.read(DAILY).select(*aggregate.DAILY_COLUMNS)
+    return _current(store, DAILY).select(*aggregate.DAILY_COLUMNS)
 
 
 def gold_table(store: TableStore) -> DataFrame:
-    return store.read(GOLD).select(*features.GOLD_FEATURE_COLUMNS)
+    return _current(store, GOLD).select(*features.GOLD_FEATURE_COLUMNS)

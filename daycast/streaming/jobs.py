@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daycast.functions.scalar import ratio_to_cents, to_micro
+from daycast.functions.scalar import ratio_to_cents, to_exact
 from daycast.operators import clean
 from daycast.sources.store import TableStore
 from daycast.streaming.increment import apply_increment
@@ -64,9 +64,9 @@ def watermarked_daily_demand(stream: DataFrame, lateness: str = "5 days") -> Dat
     timed = stream.withColumn("_event_time", F.col("transaction_date").cast("timestamp")).where(F.col("_event_time").isNotNull())
     marked = timed.withWatermark("_event_time", lateness).dropDuplicatesWithinWatermark(["transaction_id"])
     agg = marked.groupBy(F.window("_event_time", "1 day").alias("_day"), "product_name", "destination_city").agg(
-        F.sum(to_micro("demand_quantity")).alias("_q"),
-        F.sum(to_micro("unit_price_usd")).alias("_p"),
-        F.count(to_micro("unit_price_usd")).alias("_n"),
+        F.sum(to_exact("demand_quantity")).alias("_q"),
+        F.sum(to_exact("unit_price_usd")).alias("_p"),
+        F.count(to_exact("unit_price_usd")).alias("_n"),
         F.sum(F.col("available_inventory").cast("long")).alias("total_inventory"),
     )
     return agg.select(

@@ -64,7 +64,7 @@ def test_refit_on_same_rows_gives_same_predictions(spark):
 
 def test_design_matrix_keeps_nulls_in_place(spark):
     df = planted(spark, n=40)
-    vocab = encode.collect_vocabulary(encode.vocabulary_frame(df))
+    vocab = encode.vocabulary_frame(df)
     rows = encode.design_matrix(df, vocab).collect()
     width = len(encode.NUMERIC_FEATURES) + len(vocab["product_name"]) + len(vocab["destination_city"])
     assert all(len(r["features"]) == width for r in rows)

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from daycast.functions.scalar import day_of_week, feature_uid, ratio_to_cents, round_half_up, to_micro
+from daycast.functions.scalar import day_of_week, feature_uid, ratio_to_cents, round_half_up, to_exact
 from daycast.operators import aggregate, clean, feature_tables
 
 RAW_SCHEMA = (
@@ -40,11 +40,17 @@ def test_round_half_up_uses_shortest_decimal_form(spark):
 
 def test_exact_cents_of_sums_and_means(spark):
     df = spark.createDataFrame([(98.59,), (98.60,)], "x double")
-    row = df.agg(ratio_to_cents(F.sum(to_micro("x")), F.count("x")).alias("m"), ratio_to_cents(F.sum(to_micro(F.col("x") * -1))).alias("s")).first()
+    row = df.agg(ratio_to_cents(F.sum(to_exact("x")), F.count("x")).alias("m"), ratio_to_cents(F.sum(to_exact(F.col("x") * -1))).alias("s")).first()
     assert row["m"] == 98.6  # the exact mean 98.595 rounds away from zero
     assert row["s"] == -197.19
 
 
+def test_sums_keep_fine_and_large_values(spark):
+    df = spark.range(100_000).select(F.lit(4e-7).alias("small"), F.lit(1e13).alias("large"))
+    row = df.agg(ratio_to_cents(F.sum(to_exact("small"))).alias("s"), ratio_to_cents(F.sum(to_exact("large"))).alias("l")).first()
+    assert (row.s, row.l) == (0.04, 1e18)
+
+
 def test_feature_uid_and_calendar(spark):
     df = spark.createDataFrame(
         [(_d("2024-01-01"), "Jet Fuel", "New York"), (_d("2024-01-01"), None, "Oslo"), (None, "a", "b")],

@@ -52,8 +52,9 @@ def test_one_hot_vocabulary_and_transform(spark):
     assert rows[0]["encoded_name"] == "product_name_Jet_Fuel"
     vocab = encode.collect_vocabulary(vocab_df, ["product_name"])
     test = spark.createDataFrame([("Jet Fuel",), ("b",), ("zz",), (None,)], "product_name string")
-    got = [r[0] for r in test.select(encode.one_hot_array("product_name", vocab["product_name"])).collect()]
-    assert got == [[1.0, 0.0, 0.0], [0.0, 0.0, 1.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]
+    assert vocab == {"product_name": ["Jet Fuel", "a", "b"]}
+    got = dict(encode.add_one_hot_vectors(test, vocab_df, ["product_name"]).select("product_name", "product_name_vector").collect())
+    assert got == {"Jet Fuel": [1.0, 0.0, 0.0], "b": [0.0, 0.0, 1.0], "zz": [0.0, 0.0, 0.0], None: [0.0, 0.0, 0.0]}
 
 
 def test_clean_names_and_collisions():
@@ -150,10 +151,25 @@ def test_store_versions_and_failed_write(spark, store):
     assert dict(store.properties("f").collect()) == {"primary_key": "x"}
 
 
-def test_large_vocabulary_is_joined_not_inlined(spark, monkeypatch):
-    monkeypatch.setattr(encode, "LITERAL_VOCABULARY_LIMIT", 1)
-    train = spark.createDataFrame([("b",), ("a",), ("Jet Fuel",)], "product_name string")
-    vocab = encode.vocabulary_frame(train, ["product_name"])
-    test = spark.createDataFrame([(1, "Jet Fuel"), (2, "b"), (3, "zz"), (4, None)], "id int, product_name string")
-    got = dict(encode.add_one_hot_vectors(test, vocab, ["product_name"]).select("id", "product_name_vector").collect())
-    assert got == {1: [1.0, 0.0, 0.0], 2: [0.0, 0.0, 1.0], 3: [0.0, 0.0, 0.0], 4: [0.0, 0.0, 0.0]}
+def test_vocabulary_of_any_size(spark):
+    train = spark.range(210_000).select(F.concat(F.lit("city "), F.col("id")).alias("destination_city"))
+    vocab = encode.vocabulary_frame(train, ["destination_city"])
+    names = encode.encoded_column_names(["month", "destination_city"], vocab, ["destination_city"])
+    assert names.count() == 210_001
+    assert names.where("column_name = 'destination_city_city 7'").first().clean_name == "destination_city_city_7"
+    one = encode.add_one_hot_vectors(train.limit(1), vocab, ["destination_city"]).first()["destination_city_vector"]
+    assert len(one) == 210_000 and sum(one) == 1.0
+
+
+def test_constant_labels_over_many_partitions(spark):
+    rows = spark.range(6000).select((F.col("id") % 500).alias("g"), ((F.col("id") % 500) * 0.1 + 0.7).alias("y"), F.col("id").alias("i")).repartition(6)
+    scored = rows.withColumn("p", F.when(F.col("g") % 2 == 0, F.col("y")).otherwise(F.col("y") + F.col("i")))
+    got = evaluate.regression_metrics(scored, ["g"], "y", "p").collect()
+    assert {(r.g % 2, r.r2) for r in got} == {(0, 1.0), (1, 0.0)}
+
+
+def test_interrupted_creation_gets_its_properties(spark, store):
+    schema = spark.range(0).schema
+    store.overwrite("half", spark.range(0))
+    store.create_if_absent("half", schema, {"primary_key": "id"})
+    assert dict(store.properties("half").collect()) == {"primary_key": "id"}
