@@ -24,11 +24,11 @@ def round_half_up(c: str | Column, scale: int = 2) -> Column:
 
 
 def to_exact(c: str | Column) -> Column:
-    """A measure as a decimal with 18 places, so that sums are exact in any order.
+    """A measure's shortest decimal form with 18 places, so that sums are exact in any order.
 
     Null, NaN and infinite values, and those of 10**20 and more, give null.
     """
-    return _col(c).cast("double").try_cast("decimal(38,18)")
+    return _col(c).cast("double").cast("string").try_cast("decimal(38,18)")
 
 
 def ratio_to_cents(total: str | Column, count: str | Column | int = 1) -> Column:

@@ -4,8 +4,9 @@ Each constant states, as one plain SQL query over the input tables
 registered as views under their names, what the job of the same name
 returns.  The tests run them in DuckDB and compare.  Rounding follows the
 jobs: a single double is rounded through its shortest decimal text, halves
-away from zero; sums and means are taken exactly over whole millionths and
-rounded to cents, halves away from zero.
+away from zero; sums and means are taken exactly over the values' shortest
+decimal forms, in whole units of 10**-14, and rounded to cents, halves away
+from zero.
 """
 
 # Round a double to cents through its shortest decimal form.
@@ -16,15 +17,16 @@ def _r2(x: str) -> str:
     return _R2.format(x=x)
 
 
-def _micro(x: str) -> str:
-    return f"CAST(round({x} * 1000000.0) AS BIGINT)"
+def _units(x: str) -> str:
+    """A double in whole units of 10**-14, from its shortest decimal text."""
+    return f"CAST(replace(CAST(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,14)) AS VARCHAR), '.', '') AS HUGEINT)"
 
 
-def _cents(micro_sum: str, n: str) -> str:
-    """Exact micro_sum / n rounded to cents, halves away from zero, as a double."""
+def _cents(total: str, n: str) -> str:
+    """Exact total / n rounded to cents, halves away from zero, as a double."""
     return (
-        f"CASE WHEN ({n}) > 0 THEN sign({micro_sum}) * ((abs({micro_sum}) * 2 + ({n}) * 10000) "
-        f"// (({n}) * 20000)) / 100.0 END"
+        f"CASE WHEN ({n}) > 0 THEN sign({total}) * ((abs({total}) * 2 + ({n}) * 1000000000000) "
+        f"// (({n}) * 2000000000000)) / 100.0 END"
     )
 
 
@@ -45,10 +47,10 @@ DAILY_CTE = (
 daily AS (
   SELECT transaction_date, product_name, destination_city,
          """
-    + _cents(f"sum({_micro('demand_quantity')})", "1")
+    + _cents(f"sum({_units('demand_quantity')})", "1")
     + """ AS total_demand,
          """
-    + _cents(f"sum({_micro('unit_price_usd')})", "count(unit_price_usd)")
+    + _cents(f"sum({_units('unit_price_usd')})", "count(unit_price_usd)")
     + """ AS avg_unit_price,
          CAST(sum(available_inventory) AS BIGINT) AS total_inventory
   FROM silver GROUP BY ALL)
@@ -66,7 +68,7 @@ gold AS (
          CAST(month(transaction_date) AS INTEGER) AS month,
          lag(total_demand, 1) OVER ({_SERIES}) AS demand_lag_1,
          lag(total_demand, 7) OVER ({_SERIES}) AS demand_lag_7,
-         {_cents(f"sum({_micro('total_demand')}) OVER ({_SERIES} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)", f"count(total_demand) OVER ({_SERIES} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)")} AS moving_avg_7
+         {_cents(f"sum({_units('total_demand')}) OVER ({_SERIES} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)", f"count(total_demand) OVER ({_SERIES} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)")} AS moving_avg_7
   FROM daily),
 keyed AS (
   SELECT CAST(transaction_date AS VARCHAR) || '_' || product_name || '_' || destination_city AS feature_uid, *
@@ -110,7 +112,7 @@ MOVING_AVG_7_SQL = f"WITH {GOLD_CTE} SELECT {GRAIN}, total_demand, moving_avg_7
 MOVING_AVG_7_PRIOR_SQL = f"""
 WITH {DAILY_CTE}
 SELECT {GRAIN}, total_demand,
-       {_cents(f"sum({_micro('total_demand')}) OVER ({_SERIES} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)", f"count(total_demand) OVER ({_SERIES} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)")} AS moving_avg_7_prior
+       {_cents(f"sum({_units('total_demand')}) OVER ({_SERIES} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)", f"count(total_demand) OVER ({_SERIES} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)")} AS moving_avg_7_prior
 FROM daily
 """
 
