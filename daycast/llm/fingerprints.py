@@ -4,7 +4,7 @@ A text's paragraphs, cut at sentence and line ends, become 64-bit digests.  A sk
 cells that hold a count, the exclusive or of the digests and that of their check hashes.
 Subtracting two versions' sketches cancels what they share.  A cell left with one digest
 gives it away; taking it out of its other cells frees more, until all differing
-digests are known.  If a sketch was too small for that, the pair is tried again with more cells.
+digests are known.  Parts of a sketch that were too small for that are tried again with more and other cells.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from daycast.llm.tables import shuffle_partitions, stored, table
 
 #: Cells of a sketch part: every digest lies in one slot of each table.
 TABLES, SLOTS = 4, 8
-#: Digests of both versions for each part at the first try; every further try halves it.
+#: Digests of both versions for each part at the first try; every further try halves the parts that are left.
 LOAD = 4
 #: Rounds of taking out single digests.
 ROUNDS = 6
@@ -39,8 +39,13 @@ def short_sketch(found: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(cell(i)), 16, "0") for i in range(SHORT_CELLS))))
 
 
-def _peeled(cells: Column) -> Column:
-    """Take single digests out of a part's cells: counts `plus` and `minus`, and cells `left` over."""
+def _check(key: Column, seed: int) -> Column:
+    """Check hash of a digest, whose lowest bits are its slots; another one for every try."""
+    return F.xxhash64(key, F.lit(seed))
+
+
+def _peeled(cells: Column, seed: int) -> Column:
+    """Take single digests out of a part's cells: those `found`, and the number of cells `left` over."""
 
     def cell(at: Column, n: Column, key: Column, check: Column) -> Column:
         return F.struct(at.alias("cell"), n.alias("n"), key.alias("key"), check.alias("check"))
@@ -51,16 +56,50 @@ def _peeled(cells: Column) -> Column:
         return lambda c: F.aggregate(F.filter(pure, lambda p: own(p, c)), c, less)
 
     def one_round(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
+        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"], seed)))
         pure = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"))))
         rest = F.filter(F.transform(state["cells"], out_of(pure)), lambda c: (c["n"] != 0) | (c["key"] != 0))
-        return F.struct(rest.alias("cells"), F.concat(state["found"], F.transform(pure, lambda p: p["n"])).alias("found"))
+        return F.struct(rest.alias("cells"), F.concat(state["found"], F.transform(pure, lambda p: F.struct(p["key"].alias("key"), p["n"].alias("n")))).alias("found"))
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<key:bigint,n:bigint>>").alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round)
-    return F.struct(
-        F.size(F.filter(end["found"], lambda n: n > 0)).alias("plus"), F.size(F.filter(end["found"], lambda n: n < 0)).alias("minus"), F.size(end["cells"]).alias("left")
-    )
+    return F.struct(end["found"].alias("found"), F.size(end["cells"]).alias("left"))
+
+
+def _part(key: Column, parts: Column, seed: int) -> Column:
+    """Part of a digest at a try: dealt by hash at first, then every try halves the part before."""
+    part = F.pmod(F.xxhash64(F.lit(0), key), parts)
+    for again in range(1, seed + 1):
+        part = F.shiftleft(part, 1).bitwiseOR(F.xxhash64(F.lit(again), key).bitwiseAND(1))
+    return part
+
+
+def _tried(pairs: DataFrame, load: int, seed: int) -> DataFrame:
+    """Solve the sketches of all parts, or from the second try on of those in `failed`.
+
+    Returns row, kind, the digests `found` in parts that were solved, and the parts that `failed`.
+    """
+    signed = lambda name, n: F.transform(name, lambda d: F.struct(d.alias("key"), F.lit(n).cast("long").alias("n")))
+    parts = F.greatest(F.lit(1), F.ceil((F.size("mine") + F.size("other")) / F.lit(load)))
+    kept = ["failed"] if seed else []
+    each = pairs.repartition(4 * shuffle_partitions(pairs.sparkSession), "row").select("row", "kind", *kept, parts.alias("parts"), F.explode_outer(F.concat(signed("mine", 1), signed("other", -1))).alias("x"))
+    if seed:
+        each = each.filter(F.array_contains("failed", _part(F.col("x.key"), F.col("parts"), seed - 1)))
+    placed = each.select("row", "kind", "x.*", _part(F.col("x.key"), F.col("parts"), seed).alias("part")).withColumn("check", _check(F.col("key"), seed))
+    slots = F.array(*(F.shiftrightunsigned("check", 3 * t).bitwiseAND(SLOTS - 1).cast("int") + t * SLOTS for t in range(TABLES)))
+    cells = placed.select("row", "kind", "part", "key", "n", "check", F.explode(slots).alias("cell")).groupBy("row", "kind", "part", "cell")
+    sums = cells.agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
+    one = F.struct("cell", "n", "key", "check")
+    full = F.when((F.col("n") != 0) | (F.col("key") != 0), one)
+    single = F.when((F.abs("n") == 1) & (F.col("check") == _check(F.col("key"), seed)), F.struct("key", "n"))
+    # Each table holds every digest once, so the first one's cells give the sum over all.
+    whole = F.bit_xor(F.when(F.col("cell") < SLOTS, F.col("key")))
+    gathered = sums.groupBy("row", "kind", "part").agg(F.collect_list(full).alias("cells"), F.collect_set(single).alias("pure"), F.coalesce(whole, F.lit(0)).alias("whole"))
+    known = F.aggregate("pure", F.lit(0).cast("long"), lambda a, p: a.bitwiseXOR(p["key"]))
+    at_once = F.struct(F.col("pure").alias("found"), F.lit(0).alias("left"))
+    peeled = gathered.select("row", "kind", "part", F.when(known == F.col("whole"), at_once).otherwise(_peeled(F.col("cells"), seed)).alias("x"))
+    solved = F.col("x.left") == 0
+    return peeled.groupBy("row", "kind").agg(F.flatten(F.collect_list(F.when(solved, F.col("x.found")))).alias("found"), F.collect_list(F.when(~solved, F.col("part"))).alias("failed"))
 
 
 def differences(pairs: DataFrame, load: int = LOAD) -> DataFrame:
@@ -69,34 +108,18 @@ def differences(pairs: DataFrame, load: int = LOAD) -> DataFrame:
     Takes (row, kind, mine, other) with arrays of distinct digests and (row, kind) unique.  Returns row, kind,
     only_mine and only_other for every pair.  All cells of a row are built and solved in one partition.
     """
-    done, seed = None, 0
-    partitions = 4 * shuffle_partitions(pairs.sparkSession)
-    while True:
-        signed = lambda name, n: F.transform(name, lambda d: F.struct(d.alias("key"), F.lit(n).cast("long").alias("n")))
-        parts = F.greatest(F.lit(1), F.ceil((F.size("mine") + F.size("other")) / F.lit(load)))
-        each = pairs.repartition(partitions, "row").select("row", "kind", parts.alias("parts"), F.explode_outer(F.concat(signed("mine", 1), signed("other", -1))).alias("x"))
-        placed = each.select("row", "kind", "x.*", F.pmod(F.xxhash64("x.key", F.lit(seed)), F.col("parts")).alias("part")).withColumn("check", F.xxhash64("key"))
-        slots = F.array(*(F.shiftrightunsigned("check", 3 * t).bitwiseAND(SLOTS - 1).cast("int") + t * SLOTS for t in range(TABLES)))
-        cells = placed.select("row", "kind", "part", "key", "n", "check", F.explode(slots).alias("cell")).groupBy("row", "kind", "part", "cell")
-        sums = cells.agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
-        one = F.struct("cell", "n", "key", "check")
-        full = F.when((F.col("n") != 0) | (F.col("key") != 0), one)
-        single = F.when((F.abs("n") == 1) & (F.col("check") == F.xxhash64("key")), F.struct("key", "n"))
-        # Each table holds every digest once, so the first one's cells give the sum over all.
-        whole = F.bit_xor(F.when(F.col("cell") < SLOTS, F.col("key")))
-        gathered = sums.groupBy("row", "kind", "part").agg(F.collect_list(full).alias("cells"), F.collect_set(single).alias("pure"), F.coalesce(whole, F.lit(0)).alias("whole"))
-        known = F.aggregate("pure", F.lit(0).cast("long"), lambda a, p: a.bitwiseXOR(p["key"]))
-        count = lambda wanted: F.size(F.filter("pure", lambda p: wanted(p["n"])))
-        at_once = F.struct(count(lambda n: n > 0).alias("plus"), count(lambda n: n < 0).alias("minus"), F.lit(0).alias("left"))
-        peeled = gathered.select("row", "kind", F.when(known == F.col("whole"), at_once).otherwise(_peeled(F.col("cells"))).alias("x"))
-        tried = peeled.groupBy("row", "kind").agg(F.sum("x.plus").alias("only_mine"), F.sum("x.minus").alias("only_other"), F.sum("x.left").alias("left"))
-        tried = stored(tried, "sketches")
-        solved = tried.filter("left = 0").drop("left")
-        done = solved if done is None else done.union(solved)
-        failed = tried.filter("left > 0").select("row", "kind")
-        if failed.isEmpty():
-            return done
-        pairs, load, seed = pairs.join(failed, ["row", "kind"], "left_semi"), max(1, load // 2), seed + 1
+    side = lambda n, name: F.size(F.filter("found", lambda x: x["n"] == n)).alias(name)
+    sides = lambda tried: tried.select("row", "kind", side(1, "only_mine"), side(-1, "only_other"), "failed")
+    first = tried = stored(sides(_tried(pairs, load, 0)), "sketches")
+    again, seed = None, 0
+    while not (failed := tried.filter(F.size("failed") > 0)).isEmpty():
+        again = failed if again is None else again.union(tried)
+        seed += 1
+        tried = stored(sides(_tried(pairs.join(failed.select("row", "kind", "failed"), ["row", "kind"]), load, seed)), "sketches")
+    if again is None:
+        return first.drop("failed")
+    joined = again.union(tried).groupBy("row", "kind").agg(*(F.sum(x).cast("int").alias(x) for x in ("only_mine", "only_other")))
+    return first.filter(F.size("failed") == 0).drop("failed").union(joined)
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
