@@ -103,12 +103,12 @@ def _tried(pairs: DataFrame, load: int, seed: int) -> DataFrame:
 
 
 def differences(pairs: DataFrame, load: int = LOAD) -> DataFrame:
-    """Count the digests that only one of two versions has, from their subtracted sketches.
+    """Recover the digests that only one of two versions has, from their subtracted sketches.
 
-    Takes (row, kind, mine, other) with arrays of distinct digests and (row, kind) unique.  Returns row, kind,
-    only_mine and only_other for every pair.  All cells of a row are built and solved in one partition.
+    Takes (row, kind, mine, other) with arrays of distinct digests and (row, kind) unique.  Returns row, kind and the
+    arrays only_mine and only_other for every pair.  All cells of a row are built and solved in one partition.
     """
-    side = lambda n, name: F.size(F.filter("found", lambda x: x["n"] == n)).alias(name)
+    side = lambda n, name: F.transform(F.filter("found", lambda x: x["n"] == n), lambda x: x["key"]).alias(name)
     sides = lambda tried: tried.select("row", "kind", side(1, "only_mine"), side(-1, "only_other"), "failed")
     first = tried = stored(sides(_tried(pairs, load, 0)), "sketches")
     again, seed = None, 0
@@ -118,7 +118,7 @@ def differences(pairs: DataFrame, load: int = LOAD) -> DataFrame:
         tried = stored(sides(_tried(pairs.join(failed.select("row", "kind", "failed"), ["row", "kind"]), load, seed)), "sketches")
     if again is None:
         return first.drop("failed")
-    joined = again.union(tried).groupBy("row", "kind").agg(*(F.sum(x).cast("int").alias(x) for x in ("only_mine", "only_other")))
+    joined = again.union(tried).groupBy("row", "kind").agg(*(F.flatten(F.collect_list(x)).alias(x) for x in ("only_mine", "only_other")))
     return first.filter(F.size("failed") == 0).drop("failed").union(joined)
 
 
@@ -170,7 +170,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     )
     versions = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col("found").alias("mine"), F.col(f"{k}_found").alias("other")) for k in ("edited", "next"))))
     apart = differences(known.select("row", versions.alias("x")).select("row", "x.*"))
-    apart = apart.groupBy("row").agg(*(F.max(F.when(F.col("kind") == k, F.struct("only_mine", "only_other"))).alias(k) for k in ("edited", "next")))
+    apart = apart.select("row", "kind", F.size("only_mine").alias("only_mine"), F.size("only_other").alias("only_other")).groupBy("row").agg(*(F.max(F.when(F.col("kind") == k, F.struct("only_mine", "only_other"))).alias(k) for k in ("edited", "next")))
     near = lambda k: ((F.size("found") - F.col(k)["only_mine"]) / (F.size("found") + F.col(k)["only_other"])).alias(f"near_{k}")
     return known.join(apart, "row").select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near("edited"), near("next"))
 
