@@ -1,6 +1,6 @@
 """Document fingerprints that tell which passages differ: invertible Bloom lookup sketches.
 
-A text's paragraphs, cut at sentence and line ends, become 64-bit digests.  A sketch spreads them over
+A text's passages, cut at sentence and line ends and after words chosen by their hash, become 64-bit digests.  A sketch spreads them over
 cells that hold a count, the exclusive or of the digests and that of their check hashes.
 Subtracting two versions' sketches cancels what they share.  A cell left with one digest
 gives it away; taking it out of its other cells frees more, until all differing
@@ -22,12 +22,26 @@ LOAD = 4
 ROUNDS = 6
 #: Cells of the short sketch that serves as the printed fingerprint.
 SHORT_CELLS = 8
-_ENDS = r"(?<=[.!?\n])"
+#: One word in so many ends a passage, and no passage has more than `LONGEST` words.
+CUT, LONGEST = 8, 16
+#: Texts under so many characters are compared word by word: half of a longer one holds a whole passage.
+SHORT = 640
+#: Up to 16 characters with the sentence and line ends after them; longer words count as several.
+_WORD = r"(?:[^\s.!?]{1,16}[.!?]{0,2}|[.!?]{1,16})(?: *\n)?"
+_PASSAGE = rf"\S+(?: \S+){{0,{LONGEST - 1}}}"
 
 
-def digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs, each cut at its sentence ends."""
-    return F.array_distinct(F.transform(F.split(text, _ENDS), lambda x: F.xxhash64(x)))
+def is_short(text: Column) -> Column:
+    return F.length(text) < SHORT
+
+
+def digests(text: Column, by_word: Column) -> Column:
+    """Distinct digests of a text's passages, or of its words; a text without words has one digest."""
+    last = lambda w: by_word | F.right(w, F.lit(1)).isin(".", "!", "?") | (F.pmod(F.xxhash64(w), F.lit(CUT)) == 0)
+    words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda w: F.when(last(w), F.concat(w, F.lit("\n"))).otherwise(w))
+    passages = F.regexp_extract_all(F.array_join(words, " "), F.lit(_PASSAGE), F.lit(0))
+    found = F.array_distinct(F.transform(passages, lambda x: F.xxhash64(x)))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(F.lit(""))))
 
 
 def short_sketch(found: Column) -> Column:
@@ -123,7 +137,7 @@ def differences(pairs: DataFrame, load: int = LOAD) -> DataFrame:
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
-    """Add next_text and next_found of the document that follows by id; after the last comes the first.
+    """Add next_text of the document that follows by id; after the last comes the first.
 
     Documents move once, into ranges of ids; the first of each range is also sent to the range before.
     """
@@ -143,28 +157,30 @@ def _with_next(docs: DataFrame) -> DataFrame:
     at = lambda values, kind: F.element_at(F.array(*(F.lit(v).cast(kind) for v in values)), F.col("range") + 1)
     both = docs.withColumn("range", place).withColumn("copies", F.when(F.col("doc_id") == at(first, "long"), F.array(F.struct(F.col("range").alias("to"), F.lit(False).alias("late")), F.struct(at(before, "int").alias("to"), F.lit(True).alias("late")))).otherwise(F.array(F.struct(F.col("range").alias("to"), F.lit(False).alias("late")))))
     order = Window.partitionBy("to").orderBy("late", "doc_id", F.xxhash64("text"))
-    moved = both.select("doc_id", "text", "found", F.explode("copies").alias("x")).select("doc_id", "text", "found", "x.*")
-    follow = F.lead(F.struct("text", "found")).over(order)
-    return moved.withColumn("next", follow).filter("not late").select("doc_id", "text", "found", F.coalesce("next.text", F.lit("")).alias("next_text"), F.coalesce("next.found", F.array().cast("array<bigint>")).alias("next_found"))
+    moved = both.select("doc_id", "text", F.explode("copies").alias("x")).select("doc_id", "text", "x.*")
+    return moved.withColumn("next_text", F.lead("text").over(order)).filter("not late").select("doc_id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and a version whose second half comes from the next document.
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
-    Likeness is the share of paragraphs that two texts have in common, out of all that either has,
-    as recovered from their sketches.  A null text is empty, and empty texts are
+    Likeness is the share of passages that two texts have in common, out of all that either has,
+    as recovered from their sketches; for a text under `SHORT` characters it is that of words.  A null text is empty, and empty texts are
     alike.  Every row gives a row; rows with equal ids follow each other by text hash, and rows without id come first.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = _with_next(docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("found", digests(F.col("text"))))
+    rows = _with_next(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.withColumn("edited", edited).withColumn("edited_found", digests(F.col("edited")))
+    rows = rows.withColumn("edited", edited).withColumn("short", is_short(F.col("text")))
+    rows = rows.select("*", *(digests(F.col(x), F.col("short")).alias(y) for x, y in (("text", "found"), ("edited", "edited_found"), ("next_text", "next_found"))))
+    # Equal texts have equal fingerprints, also where the edited one alone is short.
+    own_edited = F.when(is_short(F.col("edited")) == F.col("short"), F.col("edited_found")).otherwise(digests(F.col("edited"), is_short(F.col("edited"))))
     known = stored(
-        rows.select(
+        rows.withColumn("edited_own", own_edited).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-            short_sketch(F.col("found")).alias("fingerprint"), short_sketch(F.col("edited_found")).alias("edited_fingerprint"), "found", "edited_found", "next_found",
+            short_sketch(F.col("found")).alias("fingerprint"), short_sketch(F.col("edited_own")).alias("edited_fingerprint"), "found", "edited_found", "next_found",
         ),
         "digests",
     )
