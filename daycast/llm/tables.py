@@ -16,6 +16,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def picked(df: DataFrame, **names: str) -> DataFrame:
+    """Only the given columns (new name = old name), matched by exact case.
+
+    Other columns may have any name, even one that differs from these only in case.
+    """
+    numbered = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+    return numbered.select(*[F.col(f"_{df.columns.index(old)}").alias(new) for new, old in names.items()])
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a result to the shared folder and read it back.
 
