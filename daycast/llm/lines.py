@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daycast.llm.tables import picked, stored, table
+from daycast.llm.tables import identified, join_identified, stored, table
 
 #: Shorter lines, such as bullets and closing brackets, repeat by chance and always stay.
 MIN_CHARS = 10
@@ -27,19 +27,6 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
-def _documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Id, whole text and a digest that tells apart rows that share an id."""
-    named = picked(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
-    return named.withColumn("text_hash", F.xxhash64("text"))
-
-
-def _join_documents(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join two tables of documents by id and text digest; a null id equals a null id."""
-    right = right.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    return left.join(right, same, how).drop("_id", "_hash")
-
-
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Line count of each document and (position, two hashes) of its lines of `min_chars` or more."""
     lines = docs.withColumn("line", F.explode(F.array(F.split(ascii_lower(F.col("text")), "\n"))))
@@ -75,10 +62,10 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     A null text is one empty line.  A null id counts as the smallest.  Rows that share an id are one document: they
     never take lines from each other.  Other columns are ignored.  An empty table gives an empty result.
     """
-    hashed = stored(_hashed_lines(_documents(docs, doc_id, text), min_chars), "line-hashes")
+    hashed = stored(_hashed_lines(identified(docs, doc_id, text), min_chars), "line-hashes")
     first = _first_occurrences(hashed.select("doc_id", "text_hash", F.inline("lines")))
     kept = first.groupBy("doc_id", "text_hash").agg(F.collect_list("position").alias("kept"))
-    joined = _join_documents(hashed, kept, "left").select(
+    joined = join_identified(hashed, kept, "left").select(
         "doc_id",
         "text_hash",
         "n_lines",
@@ -99,10 +86,10 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
 
 def kept_lines(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Apply keep bitmaps to their documents: doc_id, n_lines, n_dropped and the kept text, one row per input row."""
-    docs = _documents(docs, doc_id, text)
+    docs = identified(docs, doc_id, text)
     bitmaps = bitmaps.dropDuplicates(["doc_id", "text_hash"])
     split = F.when(F.col("n_dropped") > 0, F.split("text", "\n"))
-    joined = _join_documents(docs, bitmaps, "inner").withColumn("lines", F.explode(F.array(split)))
+    joined = join_identified(docs, bitmaps, "inner").withColumn("lines", F.explode(F.array(split)))
     kept = F.flatten(F.transform("keep_runs", lambda r: F.slice("lines", r["start"] + 1, r["end"] - r["start"])))
     return joined.select(
         "doc_id", "n_lines", "n_dropped", F.when(F.col("n_dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text")

@@ -25,6 +25,19 @@ def picked(df: DataFrame, **names: str) -> DataFrame:
     return numbered.select(*[F.col(f"_{df.columns.index(old)}").alias(new) for new, old in names.items()])
 
 
+def identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """doc_id, text (null: empty) and text_hash, a digest that tells apart texts that share an id."""
+    named = picked(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
+    return named.withColumn("text_hash", F.xxhash64("text"))
+
+
+def join_identified(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join by doc_id and text_hash, which the result has once; a null id equals a null id."""
+    right = right.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return left.join(right, same, how).drop("_id", "_hash")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a result to the shared folder and read it back.
 
