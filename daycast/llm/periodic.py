@@ -29,6 +29,8 @@ from daycast.llm.words import SpanHashes, Words, joined, slices, words_of
 
 MIN_WORDS = 6
 MIN_EXPONENT = 4
+#: Neighbouring tiles of one run that are solved as one; bounds the size of a tile.
+_JOINED_TILES = 64
 
 _FRAGMENT_TYPE = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("period", "start", "end")]))
 _RUN = "struct<start:bigint,length:bigint,period:bigint>"
@@ -50,20 +52,25 @@ def z_function(tile: np.ndarray) -> np.ndarray:
     return np.array(z, np.int64)
 
 
-def _smallest_periods(forward: np.ndarray, lags: np.ndarray) -> np.ndarray:
-    """Those lags for which the first two periods after the middle do not repeat with a shorter period."""
+def _smallest_periods(forward: np.ndarray, lags: np.ndarray, sure: int) -> np.ndarray:
+    """Those lags for which the first `sure` periods after the middle do not repeat with a shorter period."""
     reach = np.arange(len(forward)) + forward
     reach[0] = 0
     longest = np.maximum.accumulate(reach)
-    return lags[longest[lags - 1] < 2 * lags]
+    return lags[longest[lags - 1] < sure * lags]
 
 
-def tile_fragments(words: np.ndarray, middle: int, scale: int) -> list[tuple[int, int, int]]:
-    """Fragments (period, start, end) of runs with periods from `scale` to twice that around one tile's middle."""
-    lo, hi = max(0, middle - scale), min(len(words), middle + 5 * scale)
+def tile_fragments(words: np.ndarray, middle: int, last: int, scale: int, min_exponent: int = MIN_EXPONENT) -> list[tuple[int, int, int]]:
+    """Fragments (period, start, end) of runs with periods from `scale` to twice that around one tile's middle.
+
+    The tile reaches back to the middle of the one before, and forward beyond the end of any run that goes on after
+    `last` for less than `min_exponent` periods.
+    """
+    sure = min_exponent - 1
+    lo, hi = max(0, middle - scale), min(len(words), last + (2 * sure + 1) * scale)
     forward = z_function(words[middle:hi])
     lags = np.arange(scale, min(2 * scale, len(forward)))
-    lags = _smallest_periods(forward, lags[forward[lags] >= lags])
+    lags = _smallest_periods(forward, lags[forward[lags] >= (sure - 1) * lags], sure)
     fragments = []
     for q in lags.tolist():
         before, shifted = words[lo:middle][::-1], words[lo + q : middle + q][::-1]
@@ -73,22 +80,32 @@ def tile_fragments(words: np.ndarray, middle: int, scale: int) -> list[tuple[int
     return fragments
 
 
-def _busy_tiles(words: Words, spans: SpanHashes, scale: int, min_exponent: int) -> np.ndarray:
-    """Middles of tiles after which some period of the octave holds for two periods.
+def _busy_tiles(words: Words, spans: SpanHashes, covered: np.ndarray, scale: int, min_exponent: int) -> Iterator[tuple[int, int]]:
+    """Tiles after whose middle some period of the octave holds for `min_exponent` periods less one.
 
-    Hashes of words, then of whole periods, are compared for all tiles and texts of the slice at once.  That leaves
-    out almost every tile.
+    Any run has such a place within its first period.  Hashes of words, then of whole periods, are compared for all
+    tiles and texts of the slice at once.  That leaves out almost every tile.  Neighbours with the same period lie in
+    one run and become one tile, given by its first and last middle.  `covered` tells how far a run with a smaller
+    period reaches from each word; its multiples are no periods of their own.
     """
+    sure = min_exponent - 1
     room = words.room()
     sizes = np.repeat(words.counts, words.counts)
-    middles = np.flatnonzero(((sizes - room) % scale == 0) & (room >= 2 * scale) & (sizes >= min_exponent * scale))
+    middles = np.flatnonzero(((sizes - room) % scale == 0) & (room >= sure * scale) & (sizes >= min_exponent * scale))
     shifted = np.minimum(middles[:, None] + np.arange(scale, 2 * scale), len(words.hashes) - 1)
     tile, lag = np.nonzero(words.hashes[shifted] == words.hashes[middles][:, None])
     first, lag = middles[tile], lag + scale
-    fits = room[first] >= 2 * lag
-    tile, first, lag = tile[fits], first[fits], lag[fits]
-    same = spans(first, first + lag) == spans(first + lag, first + 2 * lag)
-    return middles[np.unique(tile[same])]
+    fits = (room[first] >= sure * lag) & (first + sure * lag > covered[first])
+    first, lag = first[fits], lag[fits]
+    same = spans(first, first + (sure - 1) * lag) == spans(first + lag, first + sure * lag)
+    first, lag = first[same], lag[same]
+    smallest = np.flatnonzero(np.diff(first, prepend=-1))
+    first, lag = first[smallest], lag[smallest]
+    joins = (np.diff(first, prepend=-1) == scale) & (np.diff(lag, prepend=0) == 0) & (sizes[first] - room[first] > 0)
+    stretch = np.flatnonzero(~joins)
+    for start, end in zip(stretch.tolist(), np.append(stretch[1:], len(first)).tolist()):
+        for at in range(start, end, _JOINED_TILES):
+            yield int(first[at]), int(first[min(at + _JOINED_TILES, end) - 1])
 
 
 def fragments_of(words: Words, min_exponent: int = MIN_EXPONENT) -> Iterator[tuple[int, int, int, int]]:
@@ -96,13 +113,18 @@ def fragments_of(words: Words, min_exponent: int = MIN_EXPONENT) -> Iterator[tup
     rows = words.rows()
     longest = int(words.counts.max()) if len(words.counts) else 0
     spans = SpanHashes(words.hashes)
+    covered = np.zeros(len(words.hashes), np.int64)
     scale = 1
     while min_exponent * scale <= longest:
-        for middle in _busy_tiles(words, spans, scale, min_exponent).tolist():
+        found = []
+        for middle, last in _busy_tiles(words, spans, covered, scale, min_exponent):
             row = int(rows[middle])
-            first, last = int(words.first[row]), int(words.first[row + 1])
-            for q, start, end in tile_fragments(words.hashes[first:last], middle - first, scale):
+            first, after = int(words.first[row]), int(words.first[row + 1])
+            for q, start, end in tile_fragments(words.hashes[first:after], middle - first, last - first, scale, min_exponent):
                 yield row, q, start, end
+                found.append((first + start, first + end))
+        for start, end in found:
+            np.maximum(covered[start:end], end, out=covered[start:end])
         scale *= 2
 
 
