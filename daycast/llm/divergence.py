@@ -14,6 +14,7 @@ rounds down.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ TOP_TERMS = 200
 
 #: Bytes of text counted at once, and distinct (group, term) pairs that a task holds before it sends them on.
 _TEXT_BYTES = 2 << 20
-_HELD_TERMS = 1 << 20
+_HELD_TERMS = 1 << 21
+_SENT_ROWS = 1 << 16
 #: Terms in one block of bitsets.  Blocks are filled by hash to three quarters on average; the rest overflows into more.
 BLOCK_TERMS = 1024
 _WORDS = BLOCK_TERMS // 64
@@ -48,41 +50,73 @@ def _terms(column: pa.Array) -> tuple[pa.Array, pa.Array]:
     return texts.filter(real), terms.filter(real)
 
 
-def _summed(parts: list[pa.Table]) -> pa.Table:
-    whole = pa.concat_tables(parts).group_by(["group", "term"], use_threads=False)
-    return whole.aggregate([("n", "sum"), ("docs", "sum")]).rename_columns(["group", "term", "n", "docs"])
+@dataclass
+class _Tally:
+    """Occurrences and documents of terms by group; `term` and `group` are positions in `terms` and a list of groups."""
+
+    terms: pa.Array
+    term: np.ndarray
+    group: np.ndarray
+    n: np.ndarray
+    docs: np.ndarray
+
+
+def _runs_of(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal sorted keys starts."""
+    return np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+
+
+def _tally(batch: pa.RecordBatch, group: np.ndarray) -> _Tally:
+    """Count the terms of a slice of texts; `group` has the group of each text."""
+    texts, terms = _terms(batch.column("text"))
+    coded = terms.dictionary_encode()
+    size = max(1, len(coded.dictionary))
+    in_text = np.sort(texts.to_numpy().astype(np.int64) * size + coded.indices.to_numpy())
+    first = _runs_of(in_text)
+    n = np.diff(first, append=len(in_text))
+    part = _Tally(coded.dictionary, in_text[first] % size, group[in_text[first] // size], n, np.ones(len(first), np.int64))
+    return _merged([part])
+
+
+def _merged(parts: list[_Tally]) -> _Tally:
+    """One entry for each term and group, terms in order of appearance."""
+    coded = pa.concat_arrays([part.terms for part in parts]).dictionary_encode()
+    start = np.cumsum([0] + [len(part.terms) for part in parts[:-1]])
+    term = coded.indices.to_numpy()[np.concatenate([part.term + at for part, at in zip(parts, start)])].astype(np.int64)
+    group, n, docs = (np.concatenate([getattr(part, name) for part in parts]) for name in ("group", "n", "docs"))
+    key = term * (int(group.max(initial=0)) + 1) + group
+    order = np.argsort(key, kind="stable")
+    first = _runs_of(key[order])
+    if not len(first):
+        return _Tally(coded.dictionary, term, group, n, docs)
+    return _Tally(coded.dictionary, term[order][first], group[order][first], np.add.reduceat(n[order], first), np.add.reduceat(docs[order], first))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(class, source, term, occurrences, documents), summed over as much of a task's input as memory allows."""
+    """(kind, source, term, occurrences, documents), summed over as much of a task's input as memory allows."""
     groups: dict[tuple[str, str], int] = {}
-    parts: list[pa.Table] = []
-    held = 0
-
-    def sent() -> pa.RecordBatch:
-        counts = _summed(parts).sort_by("term").combine_chunks()
-        names = list(groups)
-        of_group = [pa.array([name[i] for name in names], pa.string()).take(counts["group"].combine_chunks()) for i in (0, 1)]
-        columns = [*of_group, *(counts[name].combine_chunks() for name in ("term", "n", "docs"))]
-        columns[2] = columns[2].cast(pa.string())
-        return pa.RecordBatch.from_arrays(columns, ["kind", "source", "term", "n", "docs"])
+    parts: list[_Tally] = []
+
+    def sent() -> Iterator[pa.RecordBatch]:
+        whole = _merged(parts)
+        kinds, sources = (pa.array([group[i] for group in groups], pa.string()) for i in (0, 1))
+        for at in range(0, len(whole.term), _SENT_ROWS):
+            rows = slice(at, at + _SENT_ROWS)
+            group, term = pa.array(whole.group[rows]), pa.array(whole.term[rows])
+            columns = [kinds.take(group), sources.take(group), whole.terms.take(term).cast(pa.string())]
+            columns += [pa.array(whole.n[rows]), pa.array(whole.docs[rows])]
+            yield pa.RecordBatch.from_arrays(columns, ["kind", "source", "term", "n", "docs"])
 
     for batch in slices(batches, "text", _TEXT_BYTES):
         pairs = zip(batch.column("kind").to_pylist(), batch.column("source").to_pylist())
-        group = pa.array([groups.setdefault(pair, len(groups)) for pair in pairs], pa.int64())
-        texts, terms = _terms(batch.column("text"))
-        in_text = pa.table({"text": texts, "term": terms}).group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])
-        one = pa.array(np.ones(len(in_text), np.int64))
-        parts.append(_summed([pa.table({"group": group.take(in_text["text"]), "term": in_text["term"], "n": in_text["count_all"], "docs": one})]))
-        held += len(parts[-1])
-        if held > _HELD_TERMS:
-            parts = [_summed(parts)]
-            held = len(parts[0])
-            if held > _HELD_TERMS // 2:
-                yield sent()
-                groups, parts, held = {}, [], 0
+        parts.append(_tally(batch, np.array([groups.setdefault(pair, len(groups)) for pair in pairs])))
+        if sum(len(part.term) for part in parts) > _HELD_TERMS:
+            parts = [_merged(parts)]
+            if len(parts[0].term) > _HELD_TERMS // 2:
+                yield from sent()
+                groups, parts = {}, []
     if parts:
-        yield sent()
+        yield from sent()
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -188,10 +222,10 @@ def audit_sources(
     named = picked(docs, kind=kind, source=source, text=text).na.fill("")
     counts = stored(term_counts(named, min_documents), "term-counts")
     by_source = counts.select("kind", "term", F.inline("sources"))
-    vocabulary = counts.groupBy("kind").agg(F.count(F.lit(1)).alias("terms"), F.sum("n").alias("kind_total"))
+    of_kind = counts.groupBy("kind").agg(F.count(F.lit(1)).alias("terms"), F.sum("n").alias("kind_total"))
     totals = by_source.groupBy("kind", "source").agg(F.sum("n").alias("total"))
     groups = (
-        named.select("kind", "source").distinct().join(totals, ["kind", "source"], "left").join(vocabulary, "kind", "left").na.fill(0)
+        named.select("kind", "source").distinct().join(totals, ["kind", "source"], "left").join(of_kind, "kind", "left").na.fill(0)
     ).withColumn("p_zero", F.when(F.col("terms") > 0, share("0", "total", "terms")))
     groups = stored(groups, "source-totals")
 
@@ -200,7 +234,7 @@ def audit_sources(
     compared = shares.withColumns({"p": share("n", "total", "terms"), "q": share("kind_n", "kind_total", "terms")})
     terms = compared.where("p > q").select("kind", "source", F.col("term").alias("item"), F.expr(difference("p", "q")).alias("value"))
 
-    bitmaps = stored(count_bitmaps(counts, vocabulary.select("kind", "terms")), "count-bitmaps")
+    bitmaps = stored(count_bitmaps(counts, groups.select("kind", "terms").distinct()), "count-bitmaps")
     levels = bitmaps.join(groups.drop("kind_total"), ["kind", "source"]).withColumn("p", share("n", "total", "terms"))
     joint = levels.select("kind", "bucket", "part", "source", "bits", "p", "p_zero").groupBy("kind", "bucket", "part").applyInArrow(
         _joint_values, "kind string, source string, item string, value long"
