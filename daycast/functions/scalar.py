@@ -5,7 +5,7 @@ All are built-in Spark expressions, so they run inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -28,7 +28,7 @@ def to_exact(c: str | Column) -> Column:
 
     Null, NaN and infinite values, and those of 10**20 and more, give null.
     """
-    return _col(c).cast("double").cast("string").try_cast("decimal(38,18)")
+    return _col(c).cast("double").try_cast("decimal(38,18)")
 
 
 def ratio_to_cents(total: str | Column, count: str | Column | int = 1) -> Column:
@@ -40,6 +40,33 @@ def ratio_to_cents(total: str | Column, count: str | Column | int = 1) -> Column
     return F.round(_col(total) / F.nullif(den.cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)")), 2).cast("double")
 
 
+def _cents(value: str, mean: bool, frame: WindowSpec | None) -> Column:
+    def over(aggregate: Column) -> Column:
+        return aggregate if frame is None else aggregate.over(frame)
+
+    exact, plain = to_exact(value), _col(value).cast("double")
+    n = over(F.count(plain))
+    total = over(F.try_sum(exact))
+    den = F.nullif(n, F.lit(0)) if mean else F.lit(1)
+    all_exact = total.isNotNull() & (over(F.count(exact)) == n)
+    return F.when(all_exact, ratio_to_cents(total, den)).otherwise(F.round(over(F.sum(plain)) / den, 2))
+
+
+def total_to_cents(value: str, frame: WindowSpec | None = None) -> Column:
+    """Sum of the non-null values as a double rounded to cents, halves away from zero; null if there are none.
+
+    The sum is exact and so independent of row order.  Where a value or the sum is too large for that (10**20), it is
+    the plain sum of doubles.  A NaN among the values gives NaN; infinite values count as such.
+    With ``frame`` this is a window function.
+    """
+    return _cents(value, False, frame)
+
+
+def mean_to_cents(value: str, frame: WindowSpec | None = None) -> Column:
+    """Mean of the non-null values, computed and rounded like :func:`total_to_cents`."""
+    return _cents(value, True, frame)
+
+
 def feature_uid(date: str | Column = "transaction_date", *series: str | Column) -> Column:
     """Feature key ``<yyyy-mm-dd>_<product>_<city>``; null if any part is null.
 

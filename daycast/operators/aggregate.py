@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.functions.scalar import ratio_to_cents, to_exact
+from daycast.functions.scalar import mean_to_cents, total_to_cents
 
 SERIES_COLUMNS = ("product_name", "destination_city")
 DATE_COLUMN = "transaction_date"
@@ -36,9 +36,9 @@ def daily_demand(
 ) -> DataFrame:
     """Aggregate records to the daily grain.
 
-    Sums and means run on decimals: exact and independent of the order rows
-    arrive in, so a rerun gives the same cents even where a mean lies on a
-    half cent.
+    Sums and means are exact and independent of the order rows arrive in, so a
+    rerun gives the same cents even where a mean lies on a half cent.  Values too
+    large for exact sums are added as doubles; NaN makes its group's figure NaN.
 
     ``total_demand`` is the rounded sum of quantities, ``avg_unit_price`` the
     rounded plain mean of prices and ``total_inventory`` the sum of inventory.
@@ -49,12 +49,12 @@ def daily_demand(
     keyed = silver.select(
         F.col(date).cast("date").alias(date),
         *[F.col(s) for s in series],
-        to_exact(quantity).alias(quantity),
-        to_exact(price).alias(price),
+        quantity,
+        price,
         F.col(inventory).cast("long").alias(inventory),
     )
     return keyed.groupBy(date, *series).agg(
-        ratio_to_cents(F.sum(quantity)).alias("total_demand"),
-        ratio_to_cents(F.sum(price), F.count(price)).alias("avg_unit_price"),
+        total_to_cents(quantity).alias("total_demand"),
+        mean_to_cents(price).alias("avg_unit_price"),
         F.sum(inventory).cast("long").alias("total_inventory"),
     )

@@ -72,10 +72,10 @@ def dedup_runs(runs: DataFrame, key: str = "run_id") -> DataFrame:
 
 
 def gate(r2: Column, mae: Column | None = None, min_r2: float = MIN_R2) -> Column:
-    """True when R² reaches ``min_r2`` (inclusive) and the metrics are present."""
-    ok = r2.isNotNull() & (r2 >= F.lit(min_r2))
+    """True when R² reaches ``min_r2`` (inclusive) and the metrics are present; NaN counts as absent."""
+    ok = ~F.isnan(r2) & (r2 >= F.lit(min_r2))
     if mae is not None:
-        ok = ok & mae.isNotNull()
+        ok = ok & ~F.isnan(mae) & mae.isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 

@@ -131,6 +131,33 @@ def feature_lookup(labels: DataFrame, features: DataFrame, key: str = KEY) -> Da
     return labels.select(*label_cols).join(features, key, "left").select(*label_cols, *feature_cols)
 
 
+def lookup_all(labels: DataFrame, tables: Sequence[DataFrame], key: str = KEY) -> DataFrame:
+    """Attach the columns of several keyed tables to each label row.
+
+    No lookup adds or drops a label row: a key that a table lacks gives nulls in its columns, and a table with a null
+    or repeated key raises.  Two tables with a column of the same name raise too, so the order of the tables decides
+    only the order of the columns.
+    """
+    names = [c for table in (labels, *tables) for c in table.columns if c != key]
+    repeated = sorted({c for c in names if names.count(c) > 1})
+    if repeated:
+        raise ValueError(f"columns {repeated} are in more than one table")
+    result = labels
+    for table in tables:
+        check_new_keys(table.select(key))
+        result = result.join(table, key, "left")
+    return result.select(*labels.columns, *[c for table in tables for c in table.columns if c != key])
+
+
+def newest_forecasts(history: DataFrame, key: str = KEY) -> DataFrame:
+    """For each key the forecast of the highest model version that scored it: key, forecast_version, forecast_demand."""
+    newest = F.max(F.struct("model_version", "predicted_demand"))
+    latest = history.groupBy(key).agg(newest.alias("_newest"))
+    return latest.select(
+        key, F.col("_newest.model_version").alias("forecast_version"), F.col("_newest.predicted_demand").alias("forecast_demand")
+    )
+
+
 def fill_missing_lags(df: DataFrame, columns: Sequence[str] = LAG_COLUMNS, value: float = 0.0) -> DataFrame:
     """Null lags become ``value``; every other null stays and no row is dropped."""
     return df.fillna(value, subset=list(columns))

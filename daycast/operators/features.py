@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daycast.functions.scalar import day_of_week, month_of_date, ratio_to_cents, to_exact
+from daycast.functions.scalar import day_of_week, mean_to_cents, month_of_date
 from daycast.operators.aggregate import DATE_COLUMN, SERIES_COLUMNS
 
 GOLD_FEATURE_COLUMNS = (
@@ -59,8 +59,7 @@ def moving_average(
     """
     w = series_window(date, series)
     frame = w.rowsBetween(-(rows - 1), 0) if include_current else w.rowsBetween(-rows, -1)
-    exact = to_exact(value)
-    return ratio_to_cents(F.sum(exact).over(frame), F.count(exact).over(frame))
+    return mean_to_cents(value, frame)
 
 
 def calendar_lag(value: str, days: int, date: str = DATE_COLUMN, series: Sequence[str] = SERIES_COLUMNS) -> Column:

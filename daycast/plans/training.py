@@ -73,15 +73,20 @@ def training_rows(store: TableStore) -> DataFrame:
     return feature_tables.fill_missing_lags(joined).select(*LOOKUP_COLUMNS)
 
 
+def write_split_rows(store: TableStore, rows: DataFrame) -> None:
+    """Rank and split once, and store every row with its split."""
+    labelled = split.train_validation_test_split(rows.select(*TRAINING_COLUMNS))
+    store.overwrite(SPLITS, encode.sanitize_column_names(labelled), partition_by=["split"])
+
+
 def write_splits(store: TableStore, rows: DataFrame) -> None:
-    """Rank and split once, store the split rows, then the three snapshot tables.
+    """Store the split rows, then the three snapshot tables.
 
     Snapshots are un-encoded with column names cleaned of spaces:
     training_data holds the train and validation rows, validation_data the
     validation rows and testing_data the test rows.
     """
-    labelled = split.train_validation_test_split(rows.select(*TRAINING_COLUMNS))
-    store.overwrite(SPLITS, encode.sanitize_column_names(labelled), partition_by=["split"])
+    write_split_rows(store, rows)
     stored = store.read(SPLITS)
     store.overwrite(TRAINING_DATA, stored.where(F.col("split") != "test").drop("split"))
     store.overwrite(VALIDATION_DATA, stored.where(F.col("split") == "validation").drop("split"))
@@ -212,9 +217,23 @@ def _prepared(spark: SparkSession, folder: str, label: str) -> TableStore:
     return store
 
 
+def current_training_rows(store: TableStore, raw: DataFrame) -> DataFrame:
+    """The rows of :func:`training_rows` without publishing any table but the daily features.
+
+    Publishing replaces the feature row of every current key, so each label's features are those of its own daily row.
+    """
+    store.overwrite(preparation.GOLD, preparation.gold_rows(raw))
+    published = feature_tables.publishable(feature_tables.with_feature_uid(store.read(preparation.GOLD)))
+    return feature_tables.fill_missing_lags(published).select(*LOOKUP_COLUMNS)
+
+
+def _current_rows(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    return current_training_rows(fresh_store(spark, label), transactions(spark, folder))
+
+
 def _split_store(spark: SparkSession, folder: str, label: str) -> TableStore:
-    store = _prepared(spark, folder, label)
-    write_splits(store, training_rows(store))
+    store = fresh_store(spark, label)
+    write_split_rows(store, current_training_rows(store, transactions(spark, folder)))
     return store
 
 
@@ -228,6 +247,15 @@ def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return feature_tables.feature_lookup(labels, snapshot).select(*LOOKUP_COLUMNS)
 
 
+def multi_table_feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Label rows with the merged feature table's columns and the newest logged forecast of the same key."""
+    store = fresh_store(spark, "lookups")
+    store.overwrite(preparation.GOLD, preparation.gold_rows(transactions(spark, folder)))
+    preparation.publish_features(store, read_input(spark, folder, "feature_snapshot"))
+    forecasts = feature_tables.newest_forecasts(read_input(spark, folder, "forecast_history"))
+    return feature_tables.lookup_all(store.read(preparation.LABELS), [store.read(preparation.FEATURES), forecasts])
+
+
 def fill_missing_lags(spark: SparkSession, folder: str) -> DataFrame:
     """The feature lookup with null lags set to 0."""
     return feature_tables.fill_missing_lags(feature_lookup(spark, folder))
@@ -235,12 +263,12 @@ def fill_missing_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Current labels joined to the merged feature table, null lags 0."""
-    return training_rows(_prepared(spark, folder, "training-set"))
+    return _current_rows(spark, folder, "training-set")
 
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest 80 percent of training rows by date 'train', the rest 'test'."""
-    rows = training_rows(_prepared(spark, folder, "split2"))
+    rows = _current_rows(spark, folder, "split2")
     return split.chronological_split(rows).select("feature_uid", "transaction_date", "split")
 
 
@@ -257,7 +285,7 @@ def split_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_split_cut(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated first dates of the validation and test splits."""
-    return split.approx_split_cut(training_rows(_prepared(spark, folder, "approx-cut")))
+    return split.approx_split_cut(_current_rows(spark, folder, "approx-cut"))
 
 
 def one_hot_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +319,8 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every split row with its label; the three snapshot tables are written."""
-    store = _split_store(spark, folder, "snapshots")
+    store = fresh_store(spark, "snapshots")
+    write_splits(store, current_training_rows(store, transactions(spark, folder)))
     return store.read(SPLITS).select(*TRAINING_COLUMNS, "split")
 
 

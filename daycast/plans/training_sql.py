@@ -12,6 +12,18 @@ FROM (SELECT feature_uid, total_demand FROM published) l
 LEFT JOIN feature_snapshot f ON f.feature_uid = l.feature_uid
 """
 
+MULTI_TABLE_FEATURE_LOOKUP_SQL = f"""
+WITH {GOLD_CTE},
+newest AS (
+  SELECT DISTINCT feature_uid, model_version, predicted_demand FROM forecast_history
+  QUALIFY model_version = max(model_version) OVER (PARTITION BY feature_uid))
+SELECT {_COLUMNS}, f.demand_lag_1, f.demand_lag_7, f.moving_avg_7,
+       n.model_version AS forecast_version, n.predicted_demand AS forecast_demand
+FROM (SELECT feature_uid, total_demand FROM published) l
+LEFT JOIN merged f ON f.feature_uid = l.feature_uid
+LEFT JOIN newest n ON n.feature_uid = l.feature_uid
+"""
+
 FILL_MISSING_LAGS_SQL = f"""
 WITH {GOLD_CTE}
 SELECT {_COLUMNS}, coalesce(f.demand_lag_1, 0.0) AS demand_lag_1,

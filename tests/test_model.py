@@ -65,7 +65,12 @@ def test_refit_on_same_rows_gives_same_predictions(spark):
 def test_design_matrix_keeps_nulls_in_place(spark):
     df = planted(spark, n=40)
     vocab = encode.vocabulary_frame(df)
-    rows = encode.design_matrix(df, vocab).collect()
-    width = len(encode.NUMERIC_FEATURES) + len(vocab["product_name"]) + len(vocab["destination_city"])
-    assert all(len(r["features"]) == width for r in rows)
-    assert rows[0]["features"][0] is None
+    got = {r["feature_uid"]: r for r in encode.design_matrix(df, vocab).collect()}
+    values = encode.collect_vocabulary(vocab)
+    assert len(got) == 40 and any(r["features"][0] is None for r in got.values())
+    for row in df.collect():
+        expected = [None if row[c] is None else float(row[c]) for c in encode.NUMERIC_FEATURES]
+        for c in encode.CATEGORICAL_COLUMNS:
+            expected += [float(row[c] == value) for value in values[c]]
+        assert got[row["feature_uid"]]["features"] == expected
+        assert got[row["feature_uid"]]["label"] == row["total_demand"]

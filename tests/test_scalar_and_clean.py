@@ -2,8 +2,16 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from daycast.functions.scalar import day_of_week, feature_uid, ratio_to_cents, round_half_up, to_exact
-from daycast.operators import aggregate, clean, feature_tables
+from daycast.functions.scalar import (
+    day_of_week,
+    feature_uid,
+    mean_to_cents,
+    ratio_to_cents,
+    round_half_up,
+    to_exact,
+    total_to_cents,
+)
+from daycast.operators import aggregate, clean, evaluate, feature_tables
 
 RAW_SCHEMA = (
     "transaction_id string, transaction_date date, product_name string, destination_city string, "
@@ -103,3 +111,23 @@ def test_drop_metadata_and_stamp(spark):
     stamped = clean.add_ingestion_stamp(dropped, "bronze", at)
     values = {r[0] for r in stamped.select("bronze_ingestion_timestamp").collect()}
     assert len(values) == 1
+
+
+def test_sums_take_every_value(spark):
+    rows = [("big", 1e21), ("big", 5.0), ("sum", 6e19), ("sum", 6e19), ("nan", float("nan")), ("nan", 5.0),
+            ("inf", float("inf")), ("inf", 1.0), ("exact", 0.1), ("exact", 0.2), ("exact", 0.705), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.total, r.mean) for r in df.groupBy("k").agg(total_to_cents("v").alias("total"), mean_to_cents("v").alias("mean")).collect()}
+    assert got.pop("nan") != got.get("nan") and got == {
+        "big": (1e21, 5e20), "sum": (1.2e20, 6e19), "inf": (float("inf"),) * 2, "exact": (1.01, 0.34), "none": (None, None)
+    }
+
+
+def test_nan_metrics_never_pass_the_gate(spark):
+    nan = float("nan")
+    runs = spark.createDataFrame(
+        [("a", 1, nan, 1.0), ("b", 2, 0.95, nan), ("c", 3, 0.95, 2.0)],
+        "run_id string, model_version long, validation_r2 double, validation_mae double",
+    )
+    assert {r.model_version: r.passed for r in evaluate.quality_gate(runs).collect()} == {1: False, 2: True, 3: True}
+    assert {r.model_version: r.outcome for r in evaluate.promotion_history(runs).collect()} == {1: "rejected", 2: "rejected", 3: "champion"}
