@@ -15,6 +15,7 @@ import datetime as _dt
 import hashlib
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def committed_model_path(store: TableStore, run_id: str) -> str | None:
     return store.read_marker(f"{store.models_root}/{run_id}/_COMMITTED")
 
 
-def _save_committed(store: TableStore, run_id: str, fitted) -> str:
+def save_committed(store: TableStore, run_id: str, fitted) -> str:
     path = f"{store.models_root}/{run_id}/attempt-{uuid.uuid4().hex[:12]}"
     model.save_model(fitted, path)
     store.write_marker(f"{store.models_root}/{run_id}/_COMMITTED", path)
@@ -121,17 +122,30 @@ def _run_id(rows: DataFrame, vocabulary: dict, settings: model.ForestSettings) -
     return hashlib.md5(text.encode("utf-8")).hexdigest()
 
 
-def fit_or_load(store: TableStore, settings: model.ForestSettings) -> tuple[str, dict, object]:
-    """Fit the forest on the stored train split, or load it if this run was saved."""
-    train = split_rows(store, "train")
+def fit_saved(
+    store: TableStore,
+    train: DataFrame,
+    settings: model.ForestSettings,
+    rows: DataFrame | None = None,
+    numeric: Sequence[str] = encode.NUMERIC_FEATURES,
+) -> tuple[str, dict, object]:
+    """Fit a forest on stored rows and save it, or load it if the same run was saved; returns the saved model.
+
+    ``rows`` identify the run where more rows than those fitted on matter to it.
+    """
     vocabulary = encode.collect_vocabulary(encode.vocabulary_frame(train))
-    run_id = _run_id(store.read(SPLITS), vocabulary, settings)
+    run_id = _run_id(train if rows is None else rows, vocabulary, settings)
     path = committed_model_path(store, run_id)
     if path is None:
-        path = _save_committed(store, run_id, model.train_forest(train, vocabulary, settings))
+        path = save_committed(store, run_id, model.train_forest(train, vocabulary, settings, numeric=numeric))
     return run_id, vocabulary, model.load_model(path)
 
 
+def fit_or_load(store: TableStore, settings: model.ForestSettings) -> tuple[str, dict, object]:
+    """Fit the forest on the stored train split, or load it if this run was saved."""
+    return fit_saved(store, split_rows(store, "train"), settings, store.read(SPLITS))
+
+
 def seed_registry(store: TableStore, runs: DataFrame | None) -> None:
     """Start the store's registry from existing registered versions, once."""
     if store.exists(RUNS) or runs is None:
@@ -231,7 +245,7 @@ def _current_rows(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return current_training_rows(fresh_store(spark, label), transactions(spark, folder))
 
 
-def _split_store(spark: SparkSession, folder: str, label: str) -> TableStore:
+def split_store(spark: SparkSession, folder: str, label: str) -> TableStore:
     store = fresh_store(spark, label)
     write_split_rows(store, current_training_rows(store, transactions(spark, folder)))
     return store
@@ -274,13 +288,13 @@ def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_validation_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """The 64 / 16 / 20 percent chronological split."""
-    store = _split_store(spark, folder, "split3")
+    store = split_store(spark, folder, "split3")
     return store.read(SPLITS).select("feature_uid", "transaction_date", "split")
 
 
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Total, training, validation and testing row counts."""
-    return split.split_counts(_split_store(spark, folder, "counts").read(SPLITS))
+    return split.split_counts(split_store(spark, folder, "counts").read(SPLITS))
 
 
 def approx_split_cut(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,13 +304,13 @@ def approx_split_cut(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Product and city vocabularies of the training split."""
-    store = _split_store(spark, folder, "vocab")
+    store = split_store(spark, folder, "vocab")
     return encode.vocabulary_frame(split_rows(store, "train"))
 
 
 def one_hot_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows encoded with the training vocabulary as 0/1 arrays."""
-    store = _split_store(spark, folder, "encode")
+    store = split_store(spark, folder, "encode")
     vocab = encode.vocabulary_frame(split_rows(store, "train"))
     names = {"product_name": "product_vector", "destination_city": "city_vector"}
     encoded = encode.add_one_hot_vectors(split_rows(store, "test"), vocab, names=names)
@@ -305,14 +319,14 @@ def one_hot_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 def sanitize_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """Encoded training columns and their names with spaces replaced."""
-    store = _split_store(spark, folder, "names")
+    store = split_store(spark, folder, "names")
     train = split_rows(store, "train")
     return encode.encoded_column_names(LOOKUP_COLUMNS, encode.vocabulary_frame(train))
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows as (feature_uid, label, features array)."""
-    store = _split_store(spark, folder, "design")
+    store = split_store(spark, folder, "design")
     train = split_rows(store, "train")
     return encode.design_matrix(train, encode.vocabulary_frame(train))
 
@@ -326,14 +340,14 @@ def split_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, folder: str, settings: model.ForestSettings = model.ForestSettings()) -> DataFrame:
     """Fit the forest on training rows; predictions for the validation rows."""
-    store = _split_store(spark, folder, "forest")
+    store = split_store(spark, folder, "forest")
     _, _, fitted = fit_or_load(store, settings)
     return validation_predictions(store, fitted).select("feature_uid", "total_demand", "predicted_demand")
 
 
 def validation_report(spark: SparkSession, folder: str, settings: model.ForestSettings = model.ForestSettings()) -> DataFrame:
     """One run record: split counts, settings and validation metrics; appended to the run table."""
-    store = _split_store(spark, folder, "report")
+    store = split_store(spark, folder, "report")
     run_id, _, fitted = fit_or_load(store, settings)
     metrics = evaluate.regression_metrics(validation_predictions(store, fitted)).first()
     store.append("run_records", run_record(store, metrics, settings, run_id, 1))
@@ -355,7 +369,7 @@ def validation_report(spark: SparkSession, folder: str, settings: model.ForestSe
 
 def batch_score(spark: SparkSession, folder: str, settings: model.ForestSettings = model.ForestSettings()) -> DataFrame:
     """Score the test rows with the saved model and its own vocabulary."""
-    store = _split_store(spark, folder, "score")
+    store = split_store(spark, folder, "score")
     run_id, _, _ = fit_or_load(store, settings)
     saved = model.load_model(committed_model_path(store, run_id))
     return model.score(saved, split_rows(store, "test"), keep=["feature_uid", "total_demand"])
