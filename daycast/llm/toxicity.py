@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daycast.llm.tables import fold, table
@@ -19,6 +19,8 @@ from daycast.llm.words import ALPHANUMERIC, LOWER, SpanHashes, Words, slices, wo
 
 #: Labelled documents used to fit the model: clean and toxic ones at most.
 SAMPLE_DOCUMENTS = (4000, 2000)
+#: Most text of either kind that is sent to the driver, where the model is fitted.
+SAMPLE_BYTES = 32 << 20
 #: Hashed word features; a word counts only if it occurs in this many sampled documents.
 FEATURES = 1 << 18
 MIN_DOCUMENTS = 4
@@ -93,11 +95,21 @@ class SentenceModel:
             self.bias += rate * (mb / a) / (np.sqrt(vb / b) + 1e-6)
 
 
-def fit_sentences(labelled: DataFrame, documents: tuple[int, int] = SAMPLE_DOCUMENTS) -> SentenceModel:
-    """Fit to rows (doc_id, text, toxic), drawn by id hash; rows without label or text are left out."""
-    rows = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), F.col("text").cast("string"), F.col("toxic").cast("int")).filter("text is not null and toxic in (0, 1)")
-    drawn = [rows.filter(F.col("toxic") == kind).orderBy("draw").limit(documents[kind]).toArrow() for kind in (0, 1)]
-    sample = pa.concat_tables(drawn).combine_chunks()
+def fit_sentences(
+    docs: DataFrame, labels: DataFrame, documents: tuple[int, int] = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES
+) -> SentenceModel:
+    """Fit to texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) mark as 0 or 1.
+
+    Documents are drawn by a hash of their id, up to `documents` clean and toxic ones and, of either kind, up to
+    `sample_bytes` of text.  Only the drawn texts leave the executors.  Rows without id, label or text teach nothing.
+    """
+    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw")).filter("doc_id is not null")
+    clean, toxic = (marked.filter(F.col("toxic") == kind).orderBy("draw", "doc_id").limit(documents[kind]) for kind in (0, 1))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter("text is not null")
+    found = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    order = Window.partitionBy("toxic").orderBy("draw", "doc_id", F.xxhash64("text"))
+    read = found.withColumn("read", F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    sample = read.filter(F.col("read") <= sample_bytes).orderBy("toxic", "read").select("text", "toxic").toArrow().combine_chunks()
     model = SentenceModel()
     if sample.num_rows:
         model.fit(pa.concat_arrays(sample["text"].chunks), np.asarray(sample["toxic"]).astype(float))
@@ -109,6 +121,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
 
     Returns doc_id, score (0 to 1) and offending, the positions (from 0) of the
     sentences that score 0.5 or more.  Texts that are null or without words score 0.
+    Repeated rows are all kept.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,5 +145,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; one fold in five is held out of fitting."""
     docs = table(spark, folder, "documents")
     learned = table(spark, folder, "labels").filter(fold(F.col("doc_id"), 5) != HELD_OUT).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_sentences(docs.select("doc_id", "text").join(learned, "doc_id")))
+    scored = score_toxicity(docs, fit_sentences(docs, learned))
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
