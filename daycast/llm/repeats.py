@@ -138,6 +138,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages known from earlier documents are removed."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    white = r"[\x20\x09-\x0D]+"
-    line = F.regexp_replace(F.regexp_replace("text", white, " "), "^ | $", "")
+    line = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(line, F.lit("")).cast("binary"), 256).alias("kept_sha256"))

@@ -1,10 +1,11 @@
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from daycast.llm.repeats import remove_repeats
+from daycast.llm.repeats import remove_repeats, repeated_passages
 
 
 def brute_force(texts, width=13):
@@ -52,3 +53,11 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeats(docs).collect())
     assert got == [(0, 0, 0), (0, 30, 0), (1, 30, 0), (1, 30, 0), (2, 30, 30), (2, 31, 30)]
     assert remove_repeats(docs.filter(F.lit(False))).collect() == []
+
+
+def test_digest_of_kept_words_with_odd_last_words(spark, tmp_path):
+    texts = {1: "one two \u0085", 2: "one two \u2028 ", 3: " one\ttwo\n", 4: None, 5: "\u0085", 6: "one \u00a0"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in repeated_passages(spark, str(tmp_path)).collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id] or "")
+        assert (r.n_words, r.kept_sha256) == (len(words), hashlib.sha256(" ".join(words).encode()).hexdigest())
