@@ -20,12 +20,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the lowest id of each near-duplicate group, and one row for each id."""
-    first = simhash.near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = first.select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return kept.withColumn("_row", F.row_number().over(order)).filter("_row = 1").select(docs.columns)
+    """Keep the document with the lowest id of each near-duplicate group, and one row for each id.
+
+    Documents without an id come after all others and are told apart by their texts.
+    """
+    unnamed = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND((1 << 62) - 1)
+    rows = docs.select(F.coalesce(docs["doc_id"].cast("long"), unnamed).alias("id"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    groups = simhash.near_duplicates(rows.select(F.col("id").alias("doc_id"), "doc.text"))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
+    order = Window.partitionBy("id").orderBy(F.xxhash64("doc.text"))
+    return rows.join(first, "id", "left_semi").withColumn("place", F.row_number().over(order)).filter("place = 1").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,3 +32,12 @@ def test_stages_on_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int")
     for stage in (corpus.keep_known_languages, corpus.keep_one_of_near_copies, corpus.cut_repeated_passages, corpus.drop_contaminated, corpus.mix_sources):
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_documents_without_id_and_clashing_columns(spark):
+    rows = [(None, "one text of some words", 7), (None, "quite another text with more words", 8), (None, "one text of some words", 9), (3, "a third text, unlike both", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    kept = corpus.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = kept.collect()
+    assert sorted(r.text for r in got) == sorted({text for _, text, _ in rows}) and {r._row for r in got} <= {7, 8, 9, 1}
