@@ -50,6 +50,24 @@ def current_versions(latest: DataFrame) -> DataFrame:
     return latest.where(~is_delete()).drop(OPERATION)
 
 
+def version_history(feed: DataFrame, key: str = ID, arrived: str = ARRIVED, values: Sequence[str] = VALUES) -> DataFrame:
+    """Every version of each transaction with the time from which, and up to which, it held.
+
+    Of records that arrived together only the one that :func:`latest_records` prefers counts.  A delete ends the open
+    version; any other record replaces it, unless all its values are the same.  ``valid_to`` is null while a version
+    is open, and ``valid_from`` where the record has no arrival.  Records without an id are left out.
+    """
+    order = [is_delete().desc(), *[F.col(c).desc_nulls_last() for c in values]]
+    rank = F.row_number().over(Window.partitionBy(key, arrived).orderBy(*order))
+    moments = feed.where(F.col(key).isNotNull()).withColumn("_rank", rank).where("_rank = 1")
+    time = Window.partitionBy(key).orderBy(F.col(arrived).asc_nulls_first())
+    # An unchanged record leaves the open version as it is, so the record before always shows its values.
+    told = moments.select(key, *values, arrived, F.when(~is_delete(), F.struct(*values)).alias("_now"))
+    changed = told.withColumn("_before", F.lag("_now").over(time)).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    ended = changed.withColumn("valid_to", F.lead(arrived).over(time)).where(F.col("_now").isNotNull())
+    return ended.select(key, *values, F.col(arrived).alias("valid_from"), "valid_to")
+
+
 def first_night_completeness(
     feed: DataFrame, key: str = ID, arrived: str = ARRIVED, date: str = "transaction_date", quantity: str = "demand_quantity"
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from daycast.functions.scalar import total_to_cents
 from daycast.operators.aggregate import DATE_COLUMN, SERIES_COLUMNS
 from daycast.operators.features import series_window
 
@@ -52,6 +53,38 @@ def missing_days(daily: DataFrame) -> DataFrame:
     return inside.select(*SERIES_COLUMNS, F.explode(F.sequence(F.date_add("_day", 1), F.date_sub("_next", 1))).alias("missing_date"))
 
 
+def stock_cover(daily: DataFrame, rows: int = 7) -> DataFrame:
+    """How many days of deliveries each series' latest stock lasts at its mean demand over the latest ``rows`` rows.
+
+    Days without deliveries are not counted.  The cover is null without stock figures, or without positive demand.
+    """
+    newest_first = Window.partitionBy(*SERIES_COLUMNS).orderBy(F.col(DATE_COLUMN).desc())
+    known = daily.where(F.col(DATE_COLUMN).isNotNull()).withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= rows)
+    latest = known.groupBy(*SERIES_COLUMNS).agg(
+        F.max(DATE_COLUMN).alias(DATE_COLUMN),
+        F.max(F.when(F.col("_age") == 1, F.col("total_inventory"))).alias("total_inventory"),
+        F.avg("total_demand").alias("avg_demand"),
+    )
+    return latest.withColumn("days_of_cover", F.when(F.col("avg_demand") > 0, F.col("total_inventory") / F.col("avg_demand")))
+
+
+def monthly_report(daily: DataFrame) -> DataFrame:
+    """Monthly demand by series, product, city and in total, each next to the same month a year earlier.
+
+    ``level`` tells a name that is null from one that is summed over.  Daily rows without a date are left out.
+    """
+    product, city = SERIES_COLUMNS
+    months = daily.where(F.col(DATE_COLUMN).isNotNull()).withColumn("month_start", F.trunc(DATE_COLUMN, "month"))
+    month = F.col("month_start")
+    levels = months.groupingSets([[month, F.col(product), F.col(city)], [month, F.col(product)], [month, F.col(city)], [month]], month, product, city)
+    sums = levels.agg(total_to_cents("total_demand").alias("_total"), F.grouping(product).alias("_p"), F.grouping(city).alias("_c"))
+    level = F.when(F.expr("_p + _c = 0"), "series").when(F.expr("_c = 1 AND _p = 0"), "product").when(F.expr("_p = 1 AND _c = 0"), "city").otherwise("total")
+    named = sums.select("month_start", level.alias("level"), product, city, F.col("_total").alias("total_demand"))
+    number = F.year("month_start") * 12 + F.month("month_start")
+    year_before = Window.partitionBy("level", product, city).orderBy(number).rangeBetween(-12, -12)
+    return named.withColumn("year_earlier_demand", F.max("total_demand").over(year_before))
+
+
 @pandas_udf(StringType())
 def plain_name(names: pd.Series) -> pd.Series:
     """Names in composed Unicode form and lower case, with single spaces between their words."""

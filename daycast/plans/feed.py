@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daycast.operators import changes
+from daycast.operators import aggregate, changes
 from daycast.plans.inputs import fresh_store, transactions
+from daycast.plans.preparation import GRAIN, daily_rows
+from daycast.plans.preparation_sql import DAILY_DEMAND_SQL
 from daycast.sources.store import TableStore
 
 STATE = "transaction_state"
 CURRENT = "current_transactions"
+HISTORY = "transaction_history"
 UNIDENTIFIED = "records_without_id"
 
 
@@ -35,6 +39,27 @@ def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return apply_changes(fresh_store(spark, "changes"), transactions(spark, folder))
 
 
+def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each transaction with the time it was valid; also written as a table."""
+    store, feed = fresh_store(spark, "history"), transactions(spark, folder)
+    store.overwrite(UNIDENTIFIED, changes.without_id(feed))
+    store.overwrite(HISTORY, changes.version_history(feed))
+    return store.read(HISTORY)
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily demand as the nightly job has it, next to what it would be with updates and deletes applied."""
+    feed = transactions(spark, folder)
+    corrected = aggregate.daily_demand(changes.current_versions(changes.latest_records(feed)))
+    none = F.lit(None).cast("double")
+    both = daily_rows(feed).select(*GRAIN, F.col("total_demand").alias("nightly_demand"), none.alias("corrected_demand")).unionByName(
+        corrected.select(*GRAIN, none.alias("nightly_demand"), F.col("total_demand").alias("corrected_demand"))
+    )
+    figures = both.groupBy(*GRAIN).agg(F.max("nightly_demand").alias("nightly_demand"), F.max("corrected_demand").alias("corrected_demand"))
+    change = F.coalesce("corrected_demand", F.lit(0.0)) - F.coalesce("nightly_demand", F.lit(0.0))
+    return figures.withColumn("change", F.round(change, 2))
+
+
 def first_night_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each day's demand the first nightly run after it sees."""
     return changes.first_night_completeness(transactions(spark, folder))
@@ -79,3 +104,16 @@ SELECT d AS transaction_date,
        (SELECT sum(demand_quantity) FROM final WHERE final.transaction_date = days.d) AS final_demand
 FROM days
 """
+
+CORRECTION_IMPACT_SQL = f"""
+WITH nightly AS ({DAILY_DEMAND_SQL}),
+corrected AS (
+  SELECT transaction_date, product_name, destination_city, round(sum(CAST(demand_quantity AS DECIMAL(38, 9))), 2) AS total
+  FROM ({APPLY_CHANGE_FEED_SQL}) GROUP BY ALL),
+figures AS (
+  SELECT transaction_date, product_name, destination_city, max(n) AS nightly_demand, max(c) AS corrected_demand FROM (
+    SELECT transaction_date, product_name, destination_city, total_demand AS n, NULL::DOUBLE AS c FROM nightly
+    UNION ALL SELECT transaction_date, product_name, destination_city, NULL, CAST(total AS DOUBLE) FROM corrected)
+  GROUP BY ALL)
+SELECT *, round(coalesce(corrected_demand, 0) - coalesce(nightly_demand, 0), 2) AS change FROM figures
+"""

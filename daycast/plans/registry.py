@@ -94,3 +94,10 @@ def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, "predictions")
     store.overwrite(PREDICTIONS, latest_version_predictions(read_input(spark, folder, "forecast_history")))
     return store.read(PREDICTIONS)
+
+
+def forecast_bias_by_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean signed error of each model version by series; positive where it forecasts too much."""
+    pairs = evaluate.forecast_pairs(read_input(spark, folder, "forecast_history")).dropna(subset=["total_demand", "predicted_demand"])
+    error = F.col("predicted_demand") - F.col("total_demand")
+    return pairs.groupBy("model_version", "product_name", "destination_city").agg(F.count(F.lit(1)).alias("n"), F.avg(error).alias("bias"))

@@ -82,3 +82,9 @@ SELECT feature_uid, transaction_date, product_name, destination_city, total_dema
   WHERE model_version = (SELECT max(model_version) FROM forecast_history))
 WHERE rn = 1
 """
+
+FORECAST_BIAS_BY_SERIES_SQL = """
+SELECT model_version, product_name, destination_city, count(*) AS n, avg(predicted_demand - total_demand) AS bias
+FROM (SELECT DISTINCT * FROM forecast_history)
+WHERE total_demand IS NOT NULL AND predicted_demand IS NOT NULL GROUP BY ALL
+"""

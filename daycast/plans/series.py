@@ -25,6 +25,16 @@ def gap_days_by_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.missing_days(daily_rows(transactions(spark, folder)))
 
 
+def stock_cover_by_series(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each series' latest stock lasts at its recent demand."""
+    return series.stock_cover(daily_rows(transactions(spark, folder)))
+
+
+def monthly_demand_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly demand with all subtotals, next to the same month a year earlier."""
+    return series.monthly_report(daily_rows(transactions(spark, folder)))
+
+
 DEMAND_OUTLIER_DAYS_SQL = f"""
 WITH daily AS ({DAILY_DEMAND_SQL}),
 ranged AS (
@@ -56,3 +66,33 @@ following AS (
 SELECT product_name, destination_city, CAST(unnest(generate_series(day + INTERVAL 1 DAY, next_day - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS missing_date
 FROM following WHERE next_day - day > 1
 """
+
+STOCK_COVER_BY_SERIES_SQL = f"""
+WITH daily AS ({DAILY_DEMAND_SQL}),
+aged AS (
+  SELECT *, avg(total_demand) OVER w AS avg_demand,
+         row_number() OVER (PARTITION BY product_name, destination_city ORDER BY transaction_date DESC) AS age
+  FROM daily WHERE transaction_date IS NOT NULL
+  WINDOW w AS (PARTITION BY product_name, destination_city ORDER BY transaction_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT product_name, destination_city, transaction_date, total_inventory, avg_demand,
+       CASE WHEN avg_demand > 0 THEN total_inventory / avg_demand END AS days_of_cover
+FROM aged WHERE age = 1
+"""
+
+MONTHLY_DEMAND_REPORT_SQL = f"""
+WITH daily AS ({DAILY_DEMAND_SQL}),
+months AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, product_name, destination_city,
+         CAST(total_demand AS DECIMAL(38, 2)) AS demand
+  FROM daily WHERE transaction_date IS NOT NULL),
+report AS (
+  SELECT month_start, 'series' AS level, product_name, destination_city, sum(demand) AS demand FROM months GROUP BY ALL
+  UNION ALL SELECT month_start, 'product', product_name, NULL, sum(demand) FROM months GROUP BY ALL
+  UNION ALL SELECT month_start, 'city', NULL, destination_city, sum(demand) FROM months GROUP BY ALL
+  UNION ALL SELECT month_start, 'total', NULL, NULL, sum(demand) FROM months GROUP BY ALL)
+SELECT r.month_start, r.level, r.product_name, r.destination_city, CAST(r.demand AS DOUBLE) AS total_demand,
+       CAST(e.demand AS DOUBLE) AS year_earlier_demand
+FROM report r LEFT JOIN report e
+  ON e.month_start = r.month_start - INTERVAL 12 MONTH AND e.level = r.level
+ AND e.product_name IS NOT DISTINCT FROM r.product_name AND e.destination_city IS NOT DISTINCT FROM r.destination_city
+"""

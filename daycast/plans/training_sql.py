@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the training-set, split and vocabulary jobs."""
 
-from daycast.plans.preparation_sql import GOLD_CTE
+from daycast.plans.preparation_sql import GOLD_CTE, MOVING_AVG_7_PRIOR_SQL
 
 _COLUMNS = """l.feature_uid, l.total_demand, f.transaction_date, f.product_name, f.destination_city,
        f.avg_unit_price, f.total_inventory, f.day_of_week, f.month"""
@@ -87,3 +87,19 @@ SELECT column_name, category,
        replace(column_name || '_' || category, ' ', '_') AS encoded_name
 FROM vocab
 """
+
+NAIVE_FORECAST_BASELINES_SQL = f"""
+WITH {TRAINING_CTE},
+test AS (SELECT feature_uid FROM cuts WHERE rnk > t),
+simple AS (
+  SELECT transaction_date || '_' || product_name || '_' || destination_city AS feature_uid, total_demand AS y,
+         lag(total_demand, 1) OVER w AS a, lag(total_demand, 7) OVER w AS b, m.moving_avg_7_prior AS c
+  FROM ({MOVING_AVG_7_PRIOR_SQL}) m
+  WINDOW w AS (PARTITION BY product_name, destination_city ORDER BY transaction_date NULLS FIRST)),
+used AS (
+  SELECT y, unnest([('demand_lag_1', a), ('demand_lag_7', b), ('moving_avg_7_prior', c)]) AS f FROM simple SEMI JOIN test USING (feature_uid)
+  WHERE y IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL)
+SELECT f[1] AS baseline, count(*) AS n, avg(abs(y - f[2])) AS mae, avg((y - f[2]) ** 2) AS mse, sqrt(avg((y - f[2]) ** 2)) AS rmse,
+       1 - avg((y - f[2]) ** 2) / var_pop(y) AS r2
+FROM used GROUP BY 1
+"""

@@ -42,6 +42,20 @@ def test_feed_gives_the_same_in_any_order_and_parts(spark, store):
     assert left_over(feed.apply_changes(store, spark.createDataFrame(FEED[3:4], SCHEMA))) == LEFT
 
 
+def test_history_has_one_version_at_any_moment(spark):
+    rows = [*FEED, record("a", None, 11, "UPDATE"), record("b", 6.0, 4), record("b", 6.0, 4)]
+    history = changes.version_history(spark.createDataFrame(rows, SCHEMA)).collect()
+    hour = lambda t: None if t is None else (t - dt.datetime(2024, 1, 1)).seconds // 3600
+    got = sorted(((r.transaction_id, hour(r.valid_from), hour(r.valid_to), r.demand_quantity) for r in history), key=str)
+    assert got == sorted([("a", 1, 5, 1.0), ("a", 5, 9, 2.0), ("a", 9, None, None), ("b", 1, 2, 1.0), ("b", 4, None, 6.0), ("c", 7, None, 4.0), ("e", None, None, 3.0)], key=str)
+
+
+def test_open_versions_are_the_current_ones(spark, data_dir):
+    history = feed.transaction_history(spark, f"{data_dir}/odd").where("valid_to IS NULL").drop("valid_from", "valid_to")
+    current = feed.apply_change_feed(spark, f"{data_dir}/odd").drop("ingestion_timestamp")
+    assert current.exceptAll(history).count() == 0 and history.count() == current.count()
+
+
 def test_first_night_sees_only_what_had_arrived(spark):
     rows = [
         record("in time", 1.0, 20), record("late", 2.0, 30), record("at midnight", 4.0, 24),
