@@ -1,47 +1,50 @@
 """Document fingerprints that tell which passages differ: invertible Bloom lookup sketches.
 
-A text's passages, cut at sentence and line ends and after words chosen by their hash, become 64-bit digests.  A sketch spreads them over
-cells that hold a count, the exclusive or of the digests and that of their check hashes.
+A text's passages, cut at sentence and line ends and after words chosen by their hash, become 64-bit digests.
+A sketch spreads them over cells that hold a count, the exclusive or of the digests and that of their check hashes.
 Subtracting two versions' sketches cancels what they share.  A cell left with one digest
 gives it away; taking it out of its other cells frees more, until all differing
-digests are known.  Parts of a sketch that were too small for that are tried again with more and other cells.
+digests are known.  Parts of a sketch that were too small for that are tried again, larger and with other cells.
+Both versions' digests lie in one row, so sketches are built, subtracted and solved there, without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daycast.llm.tables import shuffle_partitions, stored, table
+from daycast.llm.tables import shuffle_partitions, table
 
 #: Cells of a sketch part: every digest lies in one slot of each table.
-TABLES, SLOTS = 4, 8
-#: Digests of both versions for each part at the first try; every further try halves the parts that are left.
+TABLES, SLOTS = 3, 4
+#: Digests of both versions for each part at the first try; a later try has as many times more parts as its number.
 LOAD = 4
-#: Rounds of taking out single digests.
-ROUNDS = 6
+#: Rounds of taking single digests out of a part, and tries until all parts are solved; about one part in ten fails a try.
+ROUNDS, TRIES = 4, 60
 #: Cells of the short sketch that serves as the printed fingerprint.
 SHORT_CELLS = 8
-#: One word in so many ends a passage, and no passage has more than `LONGEST` words.
-CUT, LONGEST = 8, 16
-#: Texts under so many characters are compared word by word: half of a longer one holds a whole passage.
-SHORT = 640
+#: The first words are passages of their own, so that tiny texts have some; then one word in `CUT` ends a passage of at most `LONGEST` words.
+FIRST, CUT, LONGEST = 4, 8, 16
 #: Up to 16 characters with the sentence and line ends after them; longer words count as several.
 _WORD = r"(?:[^\s.!?]{1,16}[.!?]{0,2}|[.!?]{1,16})(?: *\n)?"
 _PASSAGE = rf"\S+(?: \S+){{0,{LONGEST - 1}}}"
+_DIGESTS = "array<struct<key:bigint,n:int>>"
 
 
-def is_short(text: Column) -> Column:
-    return F.length(text) < SHORT
-
-
-def digests(text: Column, by_word: Column) -> Column:
-    """Distinct digests of a text's passages, or of its words; a text without words has one digest."""
-    last = lambda w: by_word | F.right(w, F.lit(1)).isin(".", "!", "?") | (F.pmod(F.xxhash64(w), F.lit(CUT)) == 0)
-    words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda w: F.when(last(w), F.concat(w, F.lit("\n"))).otherwise(w))
+def digests(text: Column) -> Column:
+    """Distinct digests of a text's passages; a text without words has one digest."""
+    last = lambda w, i: (i < FIRST) | F.right(w, F.lit(1)).isin(".", "!", "?") | (F.pmod(F.xxhash64(w), F.lit(CUT)) == 0)
+    words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda w, i: F.when(last(w, i), F.concat(w, F.lit("\n"))).otherwise(w))
     passages = F.regexp_extract_all(F.array_join(words, " "), F.lit(_PASSAGE), F.lit(0))
     found = F.array_distinct(F.transform(passages, lambda x: F.xxhash64(x)))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(F.lit(""))))
+    return _once(found, lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(F.xxhash64(F.lit("")))))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a value several times, but compute it once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def short_sketch(found: Column) -> Column:
@@ -53,91 +56,62 @@ def short_sketch(found: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(cell(i)), 16, "0") for i in range(SHORT_CELLS))))
 
 
-def _check(key: Column, seed: int) -> Column:
-    """Check hash of a digest, whose lowest bits are its slots; another one for every try."""
-    return F.xxhash64(key, F.lit(seed))
+def _lies_in(digest: Column, cell: Column) -> Column:
+    """Whether a digest lies in a cell: each table reads its own bits of the check hash, and each slot wants other ones."""
+    return digest["check"].bitwiseAND(cell["mask"]) == cell["bits"]
 
 
-def _peeled(cells: Column, seed: int) -> Column:
-    """Take single digests out of a part's cells: those `found`, and the number of cells `left` over."""
+def _empty_cells() -> Column:
+    """All cells of a sketch part, with nothing in them."""
+    names = ("mask", "bits", "key", "check")
+    longs = lambda values: (F.lit(v).cast("long").alias(name) for name, v in zip(names, values, strict=True))
+    return F.array(*(F.struct(F.lit(0).alias("n"), *longs(((SLOTS - 1) * SLOTS**t, slot * SLOTS**t, 0, 0))) for t in range(TABLES) for slot in range(SLOTS)))
 
-    def cell(at: Column, n: Column, key: Column, check: Column) -> Column:
-        return F.struct(at.alias("cell"), n.alias("n"), key.alias("key"), check.alias("check"))
 
-    def out_of(pure: Column) -> Column:
-        own = lambda p, c: F.call_function("shiftrightunsigned", p["check"], (F.floor(c["cell"] / SLOTS) * 3).cast("int")).bitwiseAND(SLOTS - 1) == c["cell"] % SLOTS
-        less = lambda x, p: cell(x["cell"], x["n"] - p["n"], x["key"].bitwiseXOR(p["key"]), x["check"].bitwiseXOR(p["check"]))
-        return lambda c: F.aggregate(F.filter(pure, lambda p: own(p, c)), c, less)
+def _solved(part: Column, seed: Column) -> Column:
+    """Sketch a part's signed digests (key, n, check) and peel it: those `found`, or all of them as `left` where cells stay full."""
+    moved = lambda by: lambda c, d: F.struct((c["n"] + by * d["n"]).alias("n"), c["mask"].alias("mask"), c["bits"].alias("bits"), c["key"].bitwiseXOR(d["key"]).alias("key"), c["check"].bitwiseXOR(d["check"]).alias("check"))
+    full = lambda cells: F.filter(cells, lambda c: (c["n"] != 0) | (c["key"] != 0))
+    cells = full(F.transform(_empty_cells(), lambda c: F.aggregate(F.filter(part, lambda d: _lies_in(d, c)), c, moved(1))))
 
     def one_round(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"], seed)))
-        pure = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"))))
-        rest = F.filter(F.transform(state["cells"], out_of(pure)), lambda c: (c["n"] != 0) | (c["key"] != 0))
-        return F.struct(rest.alias("cells"), F.concat(state["found"], F.transform(pure, lambda p: F.struct(p["key"].alias("key"), p["n"].alias("n")))).alias("found"))
+        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"], seed)))
+        pure = F.array_distinct(F.transform(single, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"), c["check"].alias("check"))))
+        rest = lambda x: full(F.transform(state["cells"], lambda c: F.aggregate(F.filter(x, lambda d: _lies_in(d, c)), c, moved(-1))))
+        known = lambda x: F.concat(state["found"], F.transform(x, lambda d: F.struct(d["key"].alias("key"), d["n"].alias("n"))))
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(_once(pure, lambda x: F.struct(rest(x).alias("cells"), known(x).alias("found"))))
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<key:bigint,n:bigint>>").alias("found"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round)
-    return F.struct(end["found"].alias("found"), F.size(end["cells"]).alias("left"))
+    end = F.aggregate(F.lit(list(range(ROUNDS))), F.struct(cells.alias("cells"), F.array().cast(_DIGESTS).alias("found")), one_round)
+    entries = F.transform(part, lambda d: F.struct(d["key"].alias("key"), d["n"].alias("n")))
+    none = F.array().cast(_DIGESTS)
+    return _once(end, lambda x: F.when(F.size(x["cells"]) == 0, F.struct(none.alias("left"), x["found"].alias("found"))).otherwise(F.struct(entries.alias("left"), none.alias("found"))))
 
 
-def _part(key: Column, parts: Column, seed: int) -> Column:
-    """Part of a digest at a try: dealt by hash at first, then every try halves the part before."""
-    part = F.pmod(F.xxhash64(F.lit(0), key), parts)
-    for again in range(1, seed + 1):
-        part = F.shiftleft(part, 1).bitwiseOR(F.xxhash64(F.lit(again), key).bitwiseAND(1))
-    return part
+def _tried(state: Column, seed: Column) -> Column:
+    """Deal the digests that are left into parts, by way of groups so that long texts cost little more, and solve each part."""
+    groups = F.ceil(F.sqrt(F.size(state["left"]) * seed / LOAD)).cast("int")
+    dealt = lambda entries, count, bits: F.transform(F.sequence(F.lit(0), count - 1), lambda g: F.filter(entries, lambda d: F.pmod(F.shiftrightunsigned(d["check"], bits), count) == g))
+    checked = F.transform(state["left"], lambda d: F.struct(d["key"].alias("key"), d["n"].alias("n"), F.xxhash64(d["key"], seed).alias("check")))
+    parts = _once(F.struct(checked.alias("all"), groups.alias("count")), lambda x: F.flatten(F.transform(dealt(x["all"], x["count"], 16), lambda group: dealt(group, x["count"], 40))))
+    solved = F.transform(F.filter(parts, lambda part: F.size(part) > 0), lambda part: _solved(part, seed))
+    return _once(solved, lambda x: F.struct(F.flatten(x["left"]).alias("left"), F.concat(state["found"], F.flatten(x["found"])).alias("found")))
 
 
-def _tried(pairs: DataFrame, load: int, seed: int) -> DataFrame:
-    """Solve the sketches of all parts, or from the second try on of those in `failed`.
+def difference(mine: Column, other: Column) -> Column:
+    """Digests that only one of two versions has, as a struct of the arrays only_mine and only_other.
 
-    Returns row, kind, the digests `found` in parts that were solved, and the parts that `failed`.
-    """
-    signed = lambda name, n: F.transform(name, lambda d: F.struct(d.alias("key"), F.lit(n).cast("long").alias("n")))
-    parts = F.greatest(F.lit(1), F.ceil((F.size("mine") + F.size("other")) / F.lit(load)))
-    kept = ["failed"] if seed else []
-    each = pairs.repartition(4 * shuffle_partitions(pairs.sparkSession), "row").select("row", "kind", *kept, parts.alias("parts"), F.explode_outer(F.concat(signed("mine", 1), signed("other", -1))).alias("x"))
-    if seed:
-        each = each.filter(F.array_contains("failed", _part(F.col("x.key"), F.col("parts"), seed - 1)))
-    placed = each.select("row", "kind", "x.*", _part(F.col("x.key"), F.col("parts"), seed).alias("part")).withColumn("check", _check(F.col("key"), seed))
-    slots = F.array(*(F.shiftrightunsigned("check", 3 * t).bitwiseAND(SLOTS - 1).cast("int") + t * SLOTS for t in range(TABLES)))
-    cells = placed.select("row", "kind", "part", "key", "n", "check", F.explode(slots).alias("cell")).groupBy("row", "kind", "part", "cell")
-    sums = cells.agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
-    one = F.struct("cell", "n", "key", "check")
-    full = F.when((F.col("n") != 0) | (F.col("key") != 0), one)
-    single = F.when((F.abs("n") == 1) & (F.col("check") == _check(F.col("key"), seed)), F.struct("key", "n"))
-    # Each table holds every digest once, so the first one's cells give the sum over all.
-    whole = F.bit_xor(F.when(F.col("cell") < SLOTS, F.col("key")))
-    gathered = sums.groupBy("row", "kind", "part").agg(F.collect_list(full).alias("cells"), F.collect_set(single).alias("pure"), F.coalesce(whole, F.lit(0)).alias("whole"))
-    known = F.aggregate("pure", F.lit(0).cast("long"), lambda a, p: a.bitwiseXOR(p["key"]))
-    at_once = F.struct(F.col("pure").alias("found"), F.lit(0).alias("left"))
-    peeled = gathered.select("row", "kind", "part", F.when(known == F.col("whole"), at_once).otherwise(_peeled(F.col("cells"), seed)).alias("x"))
-    solved = F.col("x.left") == 0
-    return peeled.groupBy("row", "kind").agg(F.flatten(F.collect_list(F.when(solved, F.col("x.found")))).alias("found"), F.collect_list(F.when(~solved, F.col("part"))).alias("failed"))
-
-
-def differences(pairs: DataFrame, load: int = LOAD) -> DataFrame:
-    """Recover the digests that only one of two versions has, from their subtracted sketches.
-
-    Takes (row, kind, mine, other) with arrays of distinct digests and (row, kind) unique.  Returns row, kind and the
-    arrays only_mine and only_other for every pair.  All cells of a row are built and solved in one partition.
+    They are recovered from the subtracted sketches of both arrays of distinct digests.
     """
-    side = lambda n, name: F.transform(F.filter("found", lambda x: x["n"] == n), lambda x: x["key"]).alias(name)
-    sides = lambda tried: tried.select("row", "kind", side(1, "only_mine"), side(-1, "only_other"), "failed")
-    first = tried = stored(sides(_tried(pairs, load, 0)), "sketches")
-    again, seed = None, 0
-    while not (failed := tried.filter(F.size("failed") > 0)).isEmpty():
-        again = failed if again is None else again.union(tried)
-        seed += 1
-        tried = stored(sides(_tried(pairs.join(failed.select("row", "kind", "failed"), ["row", "kind"]), load, seed)), "sketches")
-    if again is None:
-        return first.drop("failed")
-    joined = again.union(tried).groupBy("row", "kind").agg(*(F.flatten(F.collect_list(x)).alias(x) for x in ("only_mine", "only_other")))
-    return first.filter(F.size("failed") == 0).drop("failed").union(joined)
+    signed = lambda found, n: F.transform(found, lambda d: F.struct(d.alias("key"), F.lit(n).alias("n")))
+    start = F.struct(F.concat(signed(mine, 1), signed(other, -1)).cast(_DIGESTS).alias("left"), F.array().cast(_DIGESTS).alias("found"))
+    end = F.aggregate(F.lit(list(range(1, TRIES + 1))), start, lambda state, seed: F.when(F.size(state["left"]) == 0, state).otherwise(_tried(state, seed)))
+    side = lambda x, n: F.transform(F.filter(x["found"], lambda d: d["n"] == n), lambda d: d["key"])
+    failed = F.raise_error(F.lit("a sketch could not be solved")).cast("struct<only_mine:array<bigint>,only_other:array<bigint>>")
+    return _once(end, lambda x: F.when(F.size(x["left"]) == 0, F.struct(side(x, 1).alias("only_mine"), side(x, -1).alias("only_other"))).otherwise(failed))
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
-    """Add next_text of the document that follows by id; after the last comes the first.
+    """Add the digests found in each text, and next_text and next_found of the document that follows by id; after the last comes the first.
 
     Documents move once, into ranges of ids; the first of each range is also sent to the range before.
     """
@@ -158,7 +132,9 @@ def _with_next(docs: DataFrame) -> DataFrame:
     both = docs.withColumn("range", place).withColumn("copies", F.when(F.col("doc_id") == at(first, "long"), F.array(F.struct(F.col("range").alias("to"), F.lit(False).alias("late")), F.struct(at(before, "int").alias("to"), F.lit(True).alias("late")))).otherwise(F.array(F.struct(F.col("range").alias("to"), F.lit(False).alias("late")))))
     order = Window.partitionBy("to").orderBy("late", "doc_id", F.xxhash64("text"))
     moved = both.select("doc_id", "text", F.explode("copies").alias("x")).select("doc_id", "text", "x.*")
-    return moved.withColumn("next_text", F.lead("text").over(order)).filter("not late").select("doc_id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))
+    followed = moved.withColumn("next_text", F.lead("text").over(order)).withColumn("found", digests(F.col("text")))
+    followed = followed.withColumn("next_found", F.lead("found").over(order)).filter("not late")
+    return followed.select("doc_id", "text", "found", F.coalesce("next_text", F.lit("")).alias("next_text"), F.coalesce("next_found", digests(F.lit(""))).alias("next_found"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -166,29 +142,18 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
     Likeness is the share of passages that two texts have in common, out of all that either has,
-    as recovered from their sketches; for a text under `SHORT` characters it is that of words.  A null text is empty, and empty texts are
+    as recovered from their sketches.  A null text is empty, and empty texts are
     alike.  Every row gives a row; rows with equal ids follow each other by text hash, and rows without id come first.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = _with_next(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.withColumn("edited", edited).withColumn("short", is_short(F.col("text")))
-    rows = rows.select("*", *(digests(F.col(x), F.col("short")).alias(y) for x, y in (("text", "found"), ("edited", "edited_found"), ("next_text", "next_found"))))
-    # Equal texts have equal fingerprints, also where the edited one alone is short.
-    own_edited = F.when(is_short(F.col("edited")) == F.col("short"), F.col("edited_found")).otherwise(digests(F.col("edited"), is_short(F.col("edited"))))
-    known = stored(
-        rows.withColumn("edited_own", own_edited).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-            short_sketch(F.col("found")).alias("fingerprint"), short_sketch(F.col("edited_own")).alias("edited_fingerprint"), "found", "edited_found", "next_found",
-        ),
-        "digests",
-    )
-    versions = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col("found").alias("mine"), F.col(f"{k}_found").alias("other")) for k in ("edited", "next"))))
-    apart = differences(known.select("row", versions.alias("x")).select("row", "x.*"))
-    apart = apart.select("row", "kind", F.size("only_mine").alias("only_mine"), F.size("only_other").alias("only_other")).groupBy("row").agg(*(F.max(F.when(F.col("kind") == k, F.struct("only_mine", "only_other"))).alias(k) for k in ("edited", "next")))
-    near = lambda k: ((F.size("found") - F.col(k)["only_mine"]) / (F.size("found") + F.col(k)["only_other"])).alias(f"near_{k}")
-    return known.join(apart, "row").select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near("edited"), near("next"))
+    rows = rows.withColumn("edited", edited).withColumn("edited_found", digests(F.col("edited")))
+    rows = rows.select("*", *(difference(F.col("found"), F.col(f"{k}_found")).alias(f"{k}_apart") for k in ("edited", "next")))
+    near = lambda k: ((F.size("found") - F.size(f"{k}_apart.only_mine")) / (F.size("found") + F.size(f"{k}_apart.only_other"))).alias(f"near_{k}")
+    prints = (short_sketch(F.col("found")).alias("fingerprint"), short_sketch(F.col("edited_found")).alias("edited_fingerprint"))
+    return rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), *prints, near("edited"), near("next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
