@@ -13,7 +13,8 @@ nightly refresh.  For a batch it
    rows changed.
 
 Only the touched ids, groups and series are recomputed; the result equals a
-full rebuild over all records seen.  Each table is written as a new version of
+full rebuild over all records seen.  The re-chosen rows and the touched groups are
+stored first, so each is worked out once however many tables need it.  Each table is written as a new version of
 the store, and a marker written last names the three versions that belong
 together.  Every batch and every read starts from those versions, so a batch that
 stopped part way leaves no trace, and replaying it, or one that finished,
@@ -32,6 +33,9 @@ from daycast.sources.store import TableStore
 SILVER = "silver_daily_demand"
 DAILY = "gold_daily_demand"
 GOLD = "gold_daily_features"
+#: What a batch changes: the kept row of every id it touches, and the daily groups to recompute.
+CHOSEN = "increment_rows"
+GROUPS = "increment_groups"
 KEY = "transaction_id"
 GRAIN = ("transaction_date", "product_name", "destination_city")
 SERIES = ("product_name", "destination_city")
@@ -68,12 +72,13 @@ def apply_increment(store: TableStore, batch: DataFrame, silver_columns: Sequenc
 
     ids = _keys(batch, [KEY])
     old_kept = _null_safe(silver, ids, [KEY], "left_semi")
-    chosen = clean.dedup_earliest(old_kept.unionByName(batch))
+    chosen = store.read(CHOSEN, store.overwrite(CHOSEN, clean.dedup_earliest(old_kept.unionByName(batch))))
     rest = _null_safe(silver, ids, [KEY], "left_anti")
     silver_version = store.overwrite(SILVER, rest.unionByName(chosen))
     silver = store.read(SILVER, silver_version)
 
-    groups = _keys(old_kept, GRAIN).unionByName(_keys(chosen, GRAIN)).distinct()
+    touched = old_kept.select(*GRAIN).unionByName(chosen.select(*GRAIN)).distinct()
+    groups = store.read(GROUPS, store.overwrite(GROUPS, touched))
     daily = store.read(DAILY, base[DAILY]) if base else aggregate.daily_demand(silver.limit(0))
     recomputed = aggregate.daily_demand(_null_safe(silver, groups, GRAIN, "left_semi"))
     daily_version = store.overwrite(DAILY, _null_safe(daily, groups, GRAIN, "left_anti").unionByName(recomputed))

@@ -36,3 +36,19 @@ def test_replay_after_a_stop_equals_a_full_rebuild(spark, store, monkeypatch, st
         rows = lambda df: sorted(map(tuple, df.collect()), key=str)
         assert rows(increment.daily_table(store)) == rows(daily)
         assert rows(increment.gold_table(store)) == rows(features.gold_features(daily))
+
+
+def test_rechosen_rows_are_worked_out_once(spark, store, monkeypatch):
+    columns = [*clean.DEDUP_ORDER_COLUMNS]
+    types = {"transaction_date": "date", "demand_quantity": "double", "unit_price_usd": "double", "available_inventory": "int"}
+    schema = "transaction_id string, " + ", ".join(f"{c} {types.get(c, 'string')}" for c in columns)
+    plans, write = {}, store.overwrite
+
+    def watched(name, df, *args, **options):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(name, df, *args, **options)
+
+    monkeypatch.setattr(store, "overwrite", watched)
+    for i in range(2):
+        increment.apply_increment(store, spark.createDataFrame([(f"t{i}", *[None] * len(columns))], schema))
+    assert "row_number" not in plans[increment.SILVER] and "row_number" not in plans[increment.DAILY]
