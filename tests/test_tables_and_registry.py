@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from daycast.operators import encode, evaluate, feature_tables
 from daycast.operators.checks import table_contract
+from daycast.plans import training
 from daycast.sources.csv import parse_landed_lines
 
 
@@ -173,3 +174,9 @@ def test_interrupted_creation_gets_its_properties(spark, store):
     store.overwrite("half", spark.range(0))
     store.create_if_absent("half", schema, {"primary_key": "id"})
     assert dict(store.properties("half").collect()) == {"primary_key": "id"}
+
+
+def test_encoding_is_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(training, "ENCODED_ROWS", 10)
+    spread = training._spread(spark.range(0, 400, 1, 1))
+    assert spread.rdd.getNumPartitions() == 40 and spread.count() == 400
