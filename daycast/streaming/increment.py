@@ -13,8 +13,9 @@ nightly refresh.  For a batch it
    rows changed.
 
 Only the touched ids, groups and series are recomputed; the result equals a
-full rebuild over all records seen.  The re-chosen rows and the touched groups are
-stored first, so each is worked out once however many tables need it.  Each table is written as a new version of
+full rebuild over all records seen.  What a table and a batch have in common is found by
+keys alone and stored first.  It is little where records mostly arrive in order, so the
+tables' whole rows can then be looked up without moving them between tasks.  Each table is written as a new version of
 the store, and a marker written last names the three versions that belong
 together.  Every batch and every read starts from those versions, so a batch that
 stopped part way leaves no trace, and replaying it, or one that finished,
@@ -36,6 +37,10 @@ GOLD = "gold_daily_features"
 #: What a batch changes: the kept row of every id it touches, and the daily groups to recompute.
 CHOSEN = "increment_rows"
 GROUPS = "increment_groups"
+#: Which of its ids and groups the tables already had, and the silver rows of those ids.
+KNOWN_IDS = "increment_known_ids"
+KNOWN_ROWS = "increment_known_rows"
+KNOWN_GROUPS = "increment_known_groups"
 KEY = "transaction_id"
 GRAIN = ("transaction_date", "product_name", "destination_city")
 SERIES = ("product_name", "destination_city")
@@ -70,18 +75,21 @@ def apply_increment(store: TableStore, batch: DataFrame, silver_columns: Sequenc
     silver = store.read(SILVER, base[SILVER]) if base else batch.limit(0)
     batch = batch.select(*silver.columns)
 
-    ids = _keys(batch, [KEY])
-    old_kept = _null_safe(silver, ids, [KEY], "left_semi")
-    chosen = store.read(CHOSEN, store.overwrite(CHOSEN, clean.dedup_earliest(old_kept.unionByName(batch))))
-    rest = _null_safe(silver, ids, [KEY], "left_anti")
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        return store.read(name, store.overwrite(name, df))
+
+    known_ids = stored(KNOWN_IDS, _null_safe(silver.select(KEY), _keys(batch, [KEY]), [KEY], "left_semi"))
+    old_kept = stored(KNOWN_ROWS, _null_safe(silver, known_ids, [KEY], "left_semi"))
+    chosen = stored(CHOSEN, clean.dedup_earliest(old_kept.unionByName(batch)))
+    rest = _null_safe(silver, known_ids, [KEY], "left_anti")
     silver_version = store.overwrite(SILVER, rest.unionByName(chosen))
-    silver = store.read(SILVER, silver_version)
 
-    touched = old_kept.select(*GRAIN).unionByName(chosen.select(*GRAIN)).distinct()
-    groups = store.read(GROUPS, store.overwrite(GROUPS, touched))
+    groups = stored(GROUPS, old_kept.select(*GRAIN).unionByName(chosen.select(*GRAIN)).distinct())
     daily = store.read(DAILY, base[DAILY]) if base else aggregate.daily_demand(silver.limit(0))
-    recomputed = aggregate.daily_demand(_null_safe(silver, groups, GRAIN, "left_semi"))
-    daily_version = store.overwrite(DAILY, _null_safe(daily, groups, GRAIN, "left_anti").unionByName(recomputed))
+    known_groups = stored(KNOWN_GROUPS, _null_safe(daily.select(*GRAIN), groups, GRAIN, "left_semi"))
+    # Groups that are new have no rows but the chosen ones.
+    recomputed = aggregate.daily_demand(_null_safe(rest, known_groups, GRAIN, "left_semi").unionByName(chosen))
+    daily_version = store.overwrite(DAILY, _null_safe(daily, known_groups, GRAIN, "left_anti").unionByName(recomputed))
     daily = store.read(DAILY, daily_version)
 
     series = _keys(groups, SERIES)

@@ -52,3 +52,19 @@ def test_rechosen_rows_are_worked_out_once(spark, store, monkeypatch):
     for i in range(2):
         increment.apply_increment(store, spark.createDataFrame([(f"t{i}", *[None] * len(columns))], schema))
     assert "row_number" not in plans[increment.SILVER] and "row_number" not in plans[increment.DAILY]
+
+
+def test_silver_rows_stay_in_place_when_a_batch_brings_new_ids(spark, store, monkeypatch):
+    types = {"transaction_date": "date", "demand_quantity": "double", "unit_price_usd": "double", "available_inventory": "int"}
+    schema = "transaction_id string, " + ", ".join(f"{c} {types.get(c, 'string')}" for c in clean.DEDUP_ORDER_COLUMNS)
+    plans, write = {}, store.overwrite
+
+    def watched(name, df, *args, **options):
+        plans[name] = df._jdf.queryExecution().sparkPlan().toString()
+        return write(name, df, *args, **options)
+
+    monkeypatch.setattr(store, "overwrite", watched)
+    for i in range(2):
+        increment.apply_increment(store, spark.createDataFrame([(f"t{i}", *[None] * len(clean.DEDUP_ORDER_COLUMNS))], schema))
+    assert "SortMergeJoin" not in plans[increment.SILVER] and "BroadcastHashJoin" in plans[increment.SILVER]
+    assert increment.silver_fixed(store).count() == 2
